@@ -115,3 +115,56 @@ def validation_status(feed: DataFrame) -> DataFrame:
         .otherwise("valid")
     )
     return marked.withColumn("status", status).drop("_row", "_prev", "_latest")
+
+
+def county_anomalies(
+    current: DataFrame,
+    threshold: float = 6.0,
+    min_excess: int = 10,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """County-days whose figures are unusual for the county and for its state that day.
+
+    Daily new cases are the change in a county's running confirmed total between consecutive
+    days of the current view. A county-day is flagged, with the first reason that applies, when
+    its running total falls (``negative_new_cases``), its deaths exceed its confirmed cases
+    (``deaths_exceed_confirmed``), or its new cases sit more than ``threshold`` robust standard
+    deviations (1.4826 x median absolute deviation, at least one case) above the median, and at
+    least ``min_excess`` cases above it, of the county's own history (``county_spike``) or of
+    the state's counties on that day (``state_spike``).
+
+    Medians come from ``percentile_approx`` evaluated as window aggregates, so the per-county
+    scores reuse the partitioning of the day-over-day window and the per-state-day scores need
+    one more shuffle; no group is collected anywhere.
+    """
+    by_county = Window.partitionBy("uid")
+    daily = current.withColumn(
+        "new_cases", F.col("confirmed") - F.lag("confirmed").over(by_county.orderBy("report_date"))
+    )
+
+    def robust(df: DataFrame, window: Window, prefix: str) -> DataFrame:
+        med = F.percentile_approx("new_cases", 0.5, accuracy).over(window)
+        with_med = df.withColumn(f"{prefix}_median", med)
+        dev = F.abs(F.col("new_cases") - F.col(f"{prefix}_median"))
+        mad = F.percentile_approx(dev, 0.5, accuracy).over(window)
+        scale = F.greatest(F.lit(1.4826) * F.coalesce(mad, F.lit(0)), F.lit(1.0))
+        excess = F.col("new_cases") - F.col(f"{prefix}_median")
+        return with_med.withColumn(f"{prefix}_score", F.round(excess / scale, 2)).withColumn(
+            f"_{prefix}_hit", (F.col(f"{prefix}_score") > threshold) & (excess >= min_excess)
+        )
+
+    scored = robust(robust(daily, by_county, "county"), Window.partitionBy("province_state", "report_date"), "state")
+    reason = (
+        F.when(F.col("new_cases") < 0, "negative_new_cases")
+        .when(F.col("deaths") > F.col("confirmed"), "deaths_exceed_confirmed")
+        .when(F.col("_county_hit"), "county_spike")
+        .when(F.col("_state_hit"), "state_spike")
+    )
+    return (
+        scored.withColumn("reason", reason)
+        .filter(F.col("reason").isNotNull())
+        .select(
+            "uid", "province_state", "report_date", "confirmed", "deaths", "new_cases",
+            "county_median", "county_score", "state_median", "state_score", "reason",
+        )
+    )

@@ -182,3 +182,21 @@ def approx_distinct_counties_by_state(spark: SparkSession, data_dir: str, rsd: f
     deviation ``rsd``), merged across partitions so the largest state needs no single task."""
     rows = tables.county_reports(spark, data_dir, ["province_state", "uid"])
     return rows.groupBy("province_state").agg(F.approx_count_distinct("uid", rsd).alias("approx_counties"))
+
+
+def county_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County-days of the current feed whose figures are unusual for the county and its state."""
+    current = current_feed(spark, data_dir).select(
+        "uid", "province_state", "report_date", "confirmed", "deaths"
+    )
+    return feed_ops.county_anomalies(current)
+
+
+LATE_LIMITED_STATE_DAILY_TOTALS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM county_reports
+           WHERE loaded_at < CAST(report_date + 15 AS TIMESTAMPTZ)
+           QUALIFY loaded_at = MAX(loaded_at) OVER (PARTITION BY uid, report_date))
+SELECT province_state, report_date, CAST(SUM(confirmed) AS BIGINT) AS confirmed, CAST(SUM(deaths) AS BIGINT) AS deaths,
+       CAST(COUNT(DISTINCT uid) AS BIGINT) AS counties
+FROM c GROUP BY province_state, report_date
+"""
