@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # An integer cell: optional blanks, an optional sign, digits, optional blanks.
 INTEGER_PATTERN = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
@@ -31,11 +33,19 @@ def parse_long(text: Column | str) -> Column:
     )
 
 
+@F.pandas_udf(StringType())
+def _casefold(names: pd.Series) -> pd.Series:
+    return names.map(lambda n: None if n is None else n.strip().casefold())
+
+
 def fold_name(name: Column | str) -> Column:
-    """A matching key for names: leading and trailing blanks removed, letter case folded.
+    """A matching key for names: leading and trailing blanks removed, full Unicode case folding
+    (so ``Straße`` and ``STRASSE`` match). Evaluated in Python on Arrow batches, so apply it to
+    distinct names (see ``name_keys``), not to every fact row."""
+    return _casefold(_col(name))
+
 
-    Upper-casing first and lower-casing after folds the special cases that plain lower-casing
-    misses (such as the sharp s, which upper-cases to ``SS``); the final sigma, which
-    lower-casing restores at the end of a word, folds to the ordinary sigma.
-    """
-    return F.translate(F.lower(F.upper(F.trim(_col(name)))), "\u03c2", "\u03c3")
+def name_keys(df: DataFrame, name: str = "country", key: str = "_key") -> DataFrame:
+    """The distinct non-NULL values of ``name`` with their folded matching key."""
+    names = df.select(name).filter(F.col(name).isNotNull()).distinct()
+    return names.withColumn(key, fold_name(name))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemetrics.functions import fold_name
+from casemetrics.functions import name_keys
 
 
 def panel_quality(panel: DataFrame) -> DataFrame:
@@ -55,13 +55,14 @@ def new_cases_mismatches(panel: DataFrame) -> DataFrame:
 
 def name_mismatches(panel_names: DataFrame, dim_names: DataFrame) -> DataFrame:
     """Names present on one side only (exact text), with the smallest near match on the other
-    side: equal after trimming blanks and folding letter case."""
-    panel_names = panel_names.select("country").distinct()
-    dim_names = dim_names.select("country").filter(F.col("country").isNotNull()).distinct()
+    side: equal after trimming blanks and full Unicode case folding. Folding runs once per
+    distinct name."""
+    panel_keys = name_keys(panel_names)
+    dim_keys = name_keys(dim_names)
 
     def one_side(mine: DataFrame, other: DataFrame, side: str) -> DataFrame:
-        only = mine.join(other, "country", "left_anti").withColumn("_key", fold_name("country"))
-        candidates = other.select(F.col("country").alias("_near"), fold_name("country").alias("_key"))
+        only = mine.join(other.select("country"), "country", "left_anti")
+        candidates = other.select(F.col("country").alias("_near"), "_key")
         return (
             only.join(candidates, "_key", "left")
             .groupBy("country")
@@ -69,9 +70,7 @@ def name_mismatches(panel_names: DataFrame, dim_names: DataFrame) -> DataFrame:
             .select("country", F.lit(side).alias("side"), "near_match")
         )
 
-    return one_side(panel_names, dim_names, "panel_only").unionByName(
-        one_side(dim_names, panel_names, "dimension_only")
-    )
+    return one_side(panel_keys, dim_keys, "panel_only").unionByName(one_side(dim_keys, panel_keys, "dimension_only"))
 
 
 def last_rows(panel: DataFrame, keys: list[str], values: list[str], date_col: str = "report_date") -> DataFrame:

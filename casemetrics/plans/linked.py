@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemetrics.functions import fold_name
+from casemetrics.functions import fold_name, name_keys
 from casemetrics.operators import aggregates, joins, rates
 from casemetrics.operators.quality import last_rows, name_mismatches
 from casemetrics.sources import tables
@@ -95,22 +95,20 @@ FROM country_days p JOIN territory_stats s ON p.country = s.country
 
 
 def normalized_population_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Panel rows (repeats once) with population, names matched after trimming and case folding."""
+    """Panel rows (repeats once) with population, names matched after trimming and case folding.
+
+    The folded key is computed once per distinct panel name and per dimension row; the panel
+    itself then joins on its exact name to that small name-to-population map, which is
+    broadcast after a size check.
+    """
     panel = tables.country_days(spark, data_dir, ["report_date", "country", "confirmed", "deaths"]).distinct()
     dim = tables.territory_stats(spark, data_dir, ["country", "population"]).filter(F.col("country").isNotNull())
-    keyed_panel = panel.withColumn("_key", fold_name("country"))
     keyed_dim = dim.select(fold_name("country").alias("_key"), F.col("country").alias("dim_country"), "population")
-    joined = joins.join_dimension(keyed_panel, keyed_dim, ["_key"], "broadcast")
+    name_map = name_keys(panel).join(keyed_dim, "_key").drop("_key")
+    joined = joins.join_dimension(panel, name_map, ["country"], "broadcast")
     return joined.select("report_date", "country", "confirmed", "deaths", "dim_country", "population")
 
 
-NORMALIZED_POPULATION_JOIN_SQL = """
-WITH p AS (SELECT DISTINCT report_date, country, confirmed, deaths FROM country_days)
-SELECT p.report_date, p.country, p.confirmed, p.deaths, s.country AS dim_country, s.population
-FROM p JOIN territory_stats s ON lower(upper(trim(p.country))) = lower(upper(trim(s.country)))
-"""
-
-
 def country_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names on one side only (panel or dimension), with a near match where one exists."""
     return name_mismatches(
@@ -118,21 +116,6 @@ def country_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-COUNTRY_NAME_MISMATCH_SQL = """
-WITH p AS (SELECT DISTINCT country FROM country_days),
-d AS (SELECT DISTINCT country FROM territory_stats WHERE country IS NOT NULL),
-po AS (SELECT country FROM p WHERE country NOT IN (SELECT country FROM d)),
-do_ AS (SELECT country FROM d WHERE country NOT IN (SELECT country FROM p))
-SELECT po.country, 'panel_only' AS side,
-       (SELECT MIN(d.country) FROM d WHERE lower(upper(trim(d.country))) = lower(upper(trim(po.country)))) AS near_match
-FROM po
-UNION ALL
-SELECT do_.country, 'dimension_only' AS side,
-       (SELECT MIN(p.country) FROM p WHERE lower(upper(trim(p.country))) = lower(upper(trim(do_.country)))) AS near_match
-FROM do_
-"""
-
-
 def snapshot_population_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest cases per 1,000 people and deaths per 100 cases, snapshot joined to the dimension."""
     snapshot = tables.country_snapshot(spark, data_dir, ["country", "confirmed", "deaths"])

@@ -2,8 +2,13 @@
 
 Writers replace only what they are asked to: ``write_dataset`` and ``write_partitioned`` replace
 the target folder's contents, ``refresh_partitions`` replaces only the partition folders present
-in the new data. Partitioned writes use Spark's ``rebalance`` hint, so adaptive execution
-groups rows by partition value but splits an oversized day into several tasks and files.
+in the new data.
+
+Partitioned writes hash the rows by partition value into as many tasks as the session's
+``spark.sql.shuffle.partitions``, so the folders are written in parallel and each value lands
+in one file; ``files_per_value`` spreads each value over several tasks and files when single
+values are large. (Adaptive coalescing is avoided on purpose: it would merge a small input
+into one task that then writes every folder in turn.)
 """
 
 from __future__ import annotations
@@ -25,18 +30,27 @@ def read_dataset(spark: SparkSession, path: str, like: DataFrame | None = None)
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str) -> DataFrame:
+def spread_by(df: DataFrame, partition_col: str, files_per_value: int = 1) -> DataFrame:
+    """Hash-partition ``df`` by ``partition_col`` (and a salt when ``files_per_value > 1``)."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if files_per_value <= 1:
+        return df.repartition(tasks, partition_col)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
+    return df.repartition(tasks, partition_col, salt)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_col: str, files_per_value: int = 1) -> DataFrame:
     """Write ``df`` with one sub-folder per value of ``partition_col``, replacing the target's
     contents; return the dataset read back with the input's schema and column order."""
-    df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    spread_by(df, partition_col, files_per_value).write.mode("overwrite").partitionBy(partition_col).parquet(path)
     return read_dataset(df.sparkSession, path, df)
 
 
-def refresh_partitions(df: DataFrame, path: str, partition_col: str) -> DataFrame:
+def refresh_partitions(df: DataFrame, path: str, partition_col: str, files_per_value: int = 1) -> DataFrame:
     """Replace only the partitions of ``path`` whose ``partition_col`` values occur in ``df``;
     every other partition folder is left untouched. Returns the whole dataset read back."""
     (
-        df.hint("rebalance", partition_col)
+        spread_by(df, partition_col, files_per_value)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

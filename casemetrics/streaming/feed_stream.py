@@ -45,21 +45,18 @@ def merge_county_days(batch: DataFrame, table_path: str) -> DataFrame:
 
     Only the report_date partitions present in the batch are read, merged (latest delivery
     wins) and replaced. The merged rows are checkpointed to the shared folder first, so the
-    overwrite never reads the folder it replaces. Returns the merged rows of the touched days.
+    overwrite never reads the folder it replaces; the first batch, with no table yet, is
+    written directly. Returns the merged rows of the touched days.
     """
     spark = batch.sparkSession
     latest = feed_ops.current_view(batch)
     existing = _existing(spark, table_path, batch.schema)
-    if existing is not None:
-        touched = existing.join(latest.select("report_date").distinct(), "report_date", "left_semi")
-        latest = feed_ops.current_view(touched.select(*batch.columns).unionByName(latest))
-    merged = cut_lineage(latest)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date")
-        .parquet(table_path)
-    )
+    if existing is None:
+        parquet.refresh_partitions(latest, table_path, "report_date")
+        return parquet.read_dataset(spark, table_path, latest)
+    touched = existing.join(latest.select("report_date").distinct(), "report_date", "left_semi")
+    merged = cut_lineage(feed_ops.current_view(touched.select(*batch.columns).unionByName(latest)))
+    parquet.refresh_partitions(merged, table_path, "report_date")
     return merged
 
 
@@ -115,13 +112,7 @@ def stream_state_totals(
     def apply(batch: DataFrame, batch_id: int) -> None:
         counted = feed_ops.with_lateness_limit(batch, max_days_late)
         merged = merge_county_days(counted, county_path)
-        totals = feed_ops.state_daily_totals(merged)
-        (
-            totals.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("report_date")
-            .parquet(totals_path)
-        )
+        parquet.refresh_partitions(feed_ops.state_daily_totals(merged), totals_path, "report_date")
 
     stream = feed_source(spark, source, schema, max_files_per_trigger)
     query = _run(stream.writeStream.foreachBatch(apply), checkpoint, wait)

@@ -6,7 +6,9 @@ variable ``TEST_DATA_DIR``.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 import os
 import tempfile
@@ -100,3 +102,11 @@ def assert_same_rows(actual, expected, columns=None):
                 assert abs(u - v) <= 1e-6 * max(1.0, abs(v)), f"row {i} col {columns[j] if columns else j}: {x} vs {y}"
             else:
                 assert u == v, f"row {i} col {columns[j] if columns else j}: {x} vs {y}"
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan, as ``explain`` prints it."""
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain("formatted")
+    return buffer.getvalue()
