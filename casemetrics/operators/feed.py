@@ -1,8 +1,8 @@
 """The county feed: deliveries of county-day figures, late rows, revisions and exact repeats.
 
 The *current view* keeps, for every (uid, report_date), the row of the latest delivery. It is
-one keyed aggregation (``max_by`` over ``loaded_at``) with a partial aggregate before the
-shuffle, so repeats collapse on the map side and no key ever gathers a whole state in one task.
+one top-1-per-key window, trimmed on the map side before the shuffle, so repeats collapse
+early and no key ever gathers a whole state in one task.
 """
 
 from __future__ import annotations
@@ -17,10 +17,15 @@ COUNTY_DAY = ["uid", "report_date"]
 
 def latest_by(df: DataFrame, keys: list[str], version: str | list[str]) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``version`` (a column or a column list,
-    compared left to right), all columns as delivered. Exact repeats collapse into one row."""
-    order = F.struct(*[F.col(c) for c in ([version] if isinstance(version, str) else version)])
-    picked = F.max_by(F.struct(*[F.col(c) for c in df.columns]), order).alias("_row")
-    return df.groupBy(*keys).agg(picked).select("_row.*")
+    compared left to right), all columns as delivered. Exact repeats collapse into one row.
+
+    Written as ``row_number() == 1`` over the key, which Spark plans with a partial
+    ``WindowGroupLimit`` before the shuffle, so each map task already keeps only its newest
+    row per key.
+    """
+    versions = [version] if isinstance(version, str) else version
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in versions])
+    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def current_view(feed: DataFrame, keys: list[str] = COUNTY_DAY, version: str = "loaded_at") -> DataFrame:

@@ -30,7 +30,8 @@ def snapshot_staging_job(spark: SparkSession, data_dir: str, output_dir: str | N
     typed = export_lines.typed_csv_lines(tables.report_lines(spark, data_dir))
     filled = rates.fill_null_counts(typed)
     staged = filled.select(export_lines.export_date().alias("export_date"), *export_lines.EXPORT_COLUMNS)
-    return parquet.write_partitioned(staged, f"{out}/country_wise_parquet", "export_date")
+    parquet.write_partitioned(staged, f"{out}/country_wise_parquet", "export_date")
+    return parquet.read_dataset(spark, f"{out}/country_wise_parquet", staged)
 
 
 def death_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,7 +40,7 @@ def death_report_job(spark: SparkSession, data_dir: str, output_dir: str | None
     parquet.write_dataset(panel.daily_death_pct(spark, data_dir), f"{out}/daily_death_percentage")
     parquet.write_dataset(panel.global_death_pct(spark, data_dir), f"{out}/global_death_percentage")
     parquet.write_dataset(population.top_deaths_per_capita(spark, data_dir, k=None), f"{out}/top10_deaths_per_capita")
-    return parquet.write_dataset(linked.continent_death_pct(spark, data_dir), f"{out}/continent_death_percentage")
+    return parquet.write_and_read(linked.continent_death_pct(spark, data_dir), f"{out}/continent_death_percentage")
 
 
 def infection_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,7 +49,7 @@ def infection_report_job(spark: SparkSession, data_dir: str, output_dir: str | N
     parquet.write_dataset(population.confirmed_per_1000(spark, data_dir), f"{out}/confirmed_per_1000")
     parquet.write_dataset(population.active_per_1000(spark, data_dir), f"{out}/active_per_1000")
     parquet.write_dataset(population.top_infection_rate(spark, data_dir, k=None), f"{out}/top10_infection_rate")
-    return parquet.write_dataset(population.region_infection_ranking(spark, data_dir), f"{out}/who_region_ranking")
+    return parquet.write_and_read(population.region_infection_ranking(spark, data_dir), f"{out}/who_region_ranking")
 
 
 def recovery_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,7 +75,7 @@ def recovery_report_job(spark: SparkSession, data_dir: str, output_dir: str | No
             ["country"],
             [F.col("recovered").desc_nulls_last(), F.col("report_date").asc()],
         )
-        return parquet.write_dataset(peak, f"{out}/peak_recovery_day")
+        return parquet.write_and_read(peak, f"{out}/peak_recovery_day")
     finally:
         frame.unpersist()
 
@@ -85,7 +86,7 @@ def global_trend_job(spark: SparkSession, data_dir: str, output_dir: str | None
     parquet.write_dataset(world.avg_new_cases(spark, data_dir), f"{out}/global_avg_new_cases")
     parquet.write_dataset(world.spike_days(spark, data_dir), f"{out}/spike_days")
     parquet.write_dataset(world.peak_death_date(spark, data_dir), f"{out}/peak_global_death")
-    return parquet.write_dataset(world.monthly_death_growth(spark, data_dir), f"{out}/monthly_death_growth")
+    return parquet.write_and_read(world.monthly_death_growth(spark, data_dir), f"{out}/monthly_death_growth")
 
 
 def state_drilldown_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,7 +104,7 @@ def state_drilldown_job(spark: SparkSession, data_dir: str, output_dir: str | No
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         totals = per_state.select("province_state", "total_confirmed", "total_deaths")
-        written = parquet.write_dataset(totals, f"{out}/state_level_aggregation")
+        written = parquet.write_and_read(totals, f"{out}/state_level_aggregation")
         ranked = ranking.number_rows(
             totals, [F.col("total_confirmed").desc_nulls_last(), F.col("province_state").asc_nulls_last()]
         )
@@ -120,7 +121,7 @@ def state_drilldown_job(spark: SparkSession, data_dir: str, output_dir: str | No
 def text_death_pct_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Death percentage per country from the raw export lines parsed as plain text."""
     out = _out(spark, output_dir, "text_death_pct_job")
-    return parquet.write_dataset(lines.text_death_pct(spark, data_dir), f"{out}/rdd_death_percentage")
+    return parquet.write_and_read(lines.text_death_pct(spark, data_dir), f"{out}/rdd_death_percentage")
 
 
 def sql_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -129,7 +130,7 @@ def sql_report_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     snapshot.register_views(spark, data_dir, ("country_snapshot", "world_days"))
     parquet.write_dataset(spark.sql(snapshot.TOP_CONFIRMED_SPARK_SQL), f"{out}/sql_top10_infection")
     parquet.write_dataset(spark.sql(snapshot.ROLLING_NEW_CASES_SPARK_SQL), f"{out}/sql_rolling_avg")
-    return parquet.write_dataset(spark.sql(snapshot.DEATH_PCT_RANKING_SPARK_SQL), f"{out}/sql_death_percentage")
+    return parquet.write_and_read(spark.sql(snapshot.DEATH_PCT_RANKING_SPARK_SQL), f"{out}/sql_death_percentage")
 
 
 def layout_enrichment_job(
@@ -148,7 +149,7 @@ def layout_enrichment_job(
         parquet.write_dataset(hot, f"{out}/threshold_rows")
         lookup = joins.population_lookup(tables.territory_stats(spark, data_dir, ["country", "population"]))
         enriched = joins.join_dimension(panel_rows, lookup, ["country"], "broadcast")
-        return parquet.write_dataset(enriched.select(*panel_rows.columns, "population"), f"{out}/broadcast_join_output")
+        return parquet.write_and_read(enriched.select(*panel_rows.columns, "population"), f"{out}/broadcast_join_output")
     finally:
         panel_rows.unpersist()
 

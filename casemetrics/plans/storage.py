@@ -12,14 +12,16 @@ def parquet_sink(spark: SparkSession, data_dir: str, target: str | None = None)
     """Write the county feed to ``target`` (a new folder in the shared directory by default),
     replacing its contents, and return the written copy."""
     target = target or run_dir(spark, "parquet_sink")
-    return parquet.write_dataset(tables.county_reports(spark, data_dir), target)
+    return parquet.write_and_read(tables.county_reports(spark, data_dir), target)
 
 
 def parquet_sink_partitioned(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the panel with one folder per report_date, replacing the target's contents, and
     return the dataset read back."""
     target = target or run_dir(spark, "parquet_sink_partitioned")
-    return parquet.write_partitioned(tables.country_days(spark, data_dir), target, "report_date")
+    panel = tables.country_days(spark, data_dir)
+    parquet.write_partitioned(panel, target, "report_date")
+    return parquet.read_dataset(spark, target, panel)
 
 
 COUNTY_FEED_COPY_SQL = "SELECT * FROM county_reports"

@@ -17,9 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_dataset(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet, replacing earlier contents; return the written copy."""
+def write_dataset(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` as Parquet, replacing earlier contents."""
     df.write.mode("overwrite").parquet(path)
+
+
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (replacing it) and return the written copy."""
+    write_dataset(df, path)
     return read_dataset(df.sparkSession, path, df)
 
 
@@ -39,16 +44,15 @@ def spread_by(df: DataFrame, partition_col: str, files_per_value: int = 1) -> Da
     return df.repartition(tasks, partition_col, salt)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, files_per_value: int = 1) -> DataFrame:
+def write_partitioned(df: DataFrame, path: str, partition_col: str, files_per_value: int = 1) -> None:
     """Write ``df`` with one sub-folder per value of ``partition_col``, replacing the target's
-    contents; return the dataset read back with the input's schema and column order."""
+    contents. Read it back with ``read_dataset``, which restores the input's column order."""
     spread_by(df, partition_col, files_per_value).write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    return read_dataset(df.sparkSession, path, df)
 
 
-def refresh_partitions(df: DataFrame, path: str, partition_col: str, files_per_value: int = 1) -> DataFrame:
+def refresh_partitions(df: DataFrame, path: str, partition_col: str, files_per_value: int = 1) -> None:
     """Replace only the partitions of ``path`` whose ``partition_col`` values occur in ``df``;
-    every other partition folder is left untouched. Returns the whole dataset read back."""
+    every other partition folder is left untouched."""
     (
         spread_by(df, partition_col, files_per_value)
         .write.mode("overwrite")
@@ -56,7 +60,6 @@ def refresh_partitions(df: DataFrame, path: str, partition_col: str, files_per_v
         .partitionBy(partition_col)
         .parquet(path)
     )
-    return read_dataset(df.sparkSession, path, df)
 
 
 def read_partition(spark: SparkSession, path: str, partition_col: str, value, like: DataFrame | None = None) -> DataFrame:

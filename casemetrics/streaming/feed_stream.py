@@ -18,6 +18,7 @@ Progress is saved in the checkpoint folder given to each job.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,31 +34,42 @@ def feed_source(spark: SparkSession, source: str, schema: StructType, max_files_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
 
-def _existing(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+def touched_partitions(spark: SparkSession, table_path: str, schema: StructType, column: str, values) -> DataFrame | None:
+    """The rows of the ``column=value`` partition folders of ``table_path`` that exist, read
+    through one glob so that only those folders are listed; None when none exists yet."""
+    if not values:
+        return None
+    pattern = f"{table_path.rstrip('/')}/{column}={{{','.join(str(v) for v in values)}}}"
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).option("basePath", table_path).parquet(pattern)
     except AnalysisException:
         return None
 
 
-def merge_county_days(batch: DataFrame, table_path: str) -> DataFrame:
+def merge_county_days(batch: DataFrame, table_path: str, then=None) -> None:
     """Merge a batch of feed rows into the county-day table at ``table_path``.
 
-    Only the report_date partitions present in the batch are read, merged (latest delivery
-    wins) and replaced. The merged rows are checkpointed to the shared folder first, so the
-    overwrite never reads the folder it replaces; the first batch, with no table yet, is
-    written directly. Returns the merged rows of the touched days.
+    Only the report_date partitions present in the batch are read (the batch's distinct days,
+    a list bounded by the calendar, pick the folders), merged (latest delivery wins) and
+    replaced. The merged rows are checkpointed to the shared folder first, so the
+    overwrite never reads the folder it replaces; the first batch, with no table yet, is kept
+    in memory (spilling to disk) instead. ``then``, if given, receives the merged rows of the
+    touched days before they are released.
     """
     spark = batch.sparkSession
+    days = sorted(r[0] for r in batch.select("report_date").distinct().collect())
+    existing = touched_partitions(spark, table_path, batch.schema, "report_date", days)
     latest = feed_ops.current_view(batch)
-    existing = _existing(spark, table_path, batch.schema)
     if existing is None:
-        parquet.refresh_partitions(latest, table_path, "report_date")
-        return parquet.read_dataset(spark, table_path, latest)
-    touched = existing.join(latest.select("report_date").distinct(), "report_date", "left_semi")
-    merged = cut_lineage(feed_ops.current_view(touched.select(*batch.columns).unionByName(latest)))
-    parquet.refresh_partitions(merged, table_path, "report_date")
-    return merged
+        merged = latest.persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        merged = cut_lineage(feed_ops.current_view(existing.select(*batch.columns).unionByName(latest)))
+    try:
+        parquet.refresh_partitions(merged, table_path, "report_date")
+        if then is not None:
+            then(merged)
+    finally:
+        merged.unpersist()
 
 
 def _run(query_builder, checkpoint: str, wait: bool):
@@ -109,11 +121,12 @@ def stream_state_totals(
     county_path = f"{table_path.rstrip('/')}/county_days"
     totals_path = f"{table_path.rstrip('/')}/state_days"
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        counted = feed_ops.with_lateness_limit(batch, max_days_late)
-        merged = merge_county_days(counted, county_path)
+    def write_totals(merged: DataFrame) -> None:
         parquet.refresh_partitions(feed_ops.state_daily_totals(merged), totals_path, "report_date")
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        merge_county_days(feed_ops.with_lateness_limit(batch, max_days_late), county_path, write_totals)
+
     stream = feed_source(spark, source, schema, max_files_per_trigger)
     query = _run(stream.writeStream.foreachBatch(apply), checkpoint, wait)
     if not wait:

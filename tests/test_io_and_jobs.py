@@ -49,7 +49,8 @@ def test_refresh_replaces_only_the_days_it_holds(spark, scratch):
     parquet.write_partitioned(base.unionByName(stale), target, "report_date")
     untouched = sorted(os.listdir(os.path.join(target, "report_date=2021-01-01")))
     new = spark.createDataFrame([(dt.date(2021, 1, 3), "x", 3), (dt.date(2021, 1, 4), "x", 4)], base.schema)
-    out = parquet.refresh_partitions(new, target, "report_date")
+    parquet.refresh_partitions(new, target, "report_date")
+    out = parquet.read_dataset(spark, target, base)
     assert sorted(r.confirmed for r in out.collect()) == [1, 2, 3, 4]
     assert sorted(os.listdir(os.path.join(target, "report_date=2021-01-01"))) == untouched
 
