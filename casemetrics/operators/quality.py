@@ -11,10 +11,10 @@ from casemetrics.functions import name_keys
 def panel_quality(panel: DataFrame) -> DataFrame:
     """Per country: rows, repeated rows, date range, missing days, falling totals, NULL recovered.
 
-    Identical rows are first counted into one row with a multiplicity (a partial aggregate, so
-    repeats collapse before the shuffle); the rest runs on distinct rows partitioned by country.
+    The panel is hash-partitioned by country once; counting identical rows into one row with a
+    multiplicity, the ordered window and the per-country summary all run on that partitioning.
     """
-    copies = panel.groupBy(*panel.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = panel.repartition("country").groupBy(*panel.columns).agg(F.count(F.lit(1)).alias("_copies"))
     w = Window.partitionBy("country").orderBy("report_date", "confirmed")
     flagged = (
         copies.withColumn("_prev_confirmed", F.lag("confirmed").over(w))
@@ -39,7 +39,7 @@ def new_cases_mismatches(panel: DataFrame) -> DataFrame:
 
     The implied value spans a missing day; a country's first row has none and is never reported.
     """
-    rows = panel.select("report_date", "country", "confirmed", "new_cases").distinct()
+    rows = panel.select("report_date", "country", "confirmed", "new_cases").repartition("country").distinct()
     w = Window.partitionBy("country").orderBy("report_date")
     implied = rows.withColumn("implied_new_cases", F.col("confirmed") - F.lag("confirmed").over(w))
     return implied.filter(

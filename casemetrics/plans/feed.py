@@ -185,10 +185,15 @@ def approx_distinct_counties_by_state(spark: SparkSession, data_dir: str, rsd: f
 
 
 def county_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """County-days of the current feed whose figures are unusual for the county and its state."""
-    current = current_feed(spark, data_dir).select(
-        "uid", "province_state", "report_date", "confirmed", "deaths"
-    )
+    """County-days of the current feed whose figures are unusual for the county and its state.
+
+    The feed is hash-partitioned by county once; the latest-delivery view and the per-county
+    history windows both run on that partitioning.
+    """
+    rows = tables.county_reports(
+        spark, data_dir, ["uid", "province_state", "report_date", "confirmed", "deaths", "loaded_at"]
+    ).repartition("uid")
+    current = feed_ops.current_view(rows).drop("loaded_at")
     return feed_ops.county_anomalies(current)
 
 

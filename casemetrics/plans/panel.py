@@ -189,8 +189,12 @@ SELECT report_date, country, confirmed, deaths FROM country_days ORDER BY report
 
 
 def distinct_panel(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    """Panel rows restricted to ``columns`` with repeated rows counted once."""
-    return tables.country_days(spark, data_dir, columns).distinct()
+    """Panel rows restricted to ``columns`` with repeated rows counted once.
+
+    The rows are hash-partitioned by country first: the de-duplication and every later
+    per-country window then run on that one partitioning, with no second shuffle.
+    """
+    return tables.country_days(spark, data_dir, columns).repartition("country").distinct()
 
 
 def doubling_time_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
