@@ -67,9 +67,8 @@ def recovery_report_job(spark: SparkSession, data_dir: str, output_dir: str | No
             frame.select("report_date", "country", "recovery_pct", "rolling_recovery_avg"), f"{out}/rolling_recovery_average"
         )
         order = [F.col("recovery_growth").desc_nulls_last(), F.col("country").asc(), F.col("report_date").asc()]
-        parquet.write_dataset(
-            frame.select("report_date", "country", "recovery_growth").orderBy(*order), f"{out}/fastest_recovery_growth"
-        )
+        ranked = ranking.number_rows_distributed(frame.select("report_date", "country", "recovery_growth"), order)
+        parquet.write_dataset(ranked, f"{out}/fastest_recovery_growth")
         peak = ranking.peak_per_group(
             frame.select("country", "report_date", "confirmed", "recovered", "recovery_pct"),
             ["country"],

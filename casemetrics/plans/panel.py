@@ -143,7 +143,7 @@ def fastest_recovery_growth(spark: SparkSession, data_dir: str, k: int | None =
     growth = recovery_frame(spark, data_dir).select("report_date", "country", "recovery_growth")
     order = [F.col("recovery_growth").desc_nulls_last(), F.col("country").asc(), F.col("report_date").asc()]
     if k is None:
-        return growth.orderBy(*order)
+        return ranking.number_rows_distributed(growth, order)
     return ranking.top_k(growth, order, k)
 
 

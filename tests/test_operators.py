@@ -195,3 +195,13 @@ def test_iterative_spikes_matches_a_plain_python_loop(spark):
     assert got.keys() == expected.keys()
     for d in got:
         assert got[d][0] == expected[d][0] and got[d][1] == pytest.approx(expected[d][1], abs=0.011)
+
+
+def test_distributed_numbering_matches_single_task_numbering(spark):
+    rows = [(i % 7, (i * 37) % 101, f"k{i}") for i in range(500)] + [(None, 1, "n1"), (3, None, "n2")]
+    df = spark.createDataFrame(rows, "a int, b int, k string").repartition(5)
+    order = [F.col("a").desc_nulls_last(), F.col("b").asc_nulls_first(), F.col("k").asc()]
+    single = [tuple(r) for r in ranking.number_rows(df, order).collect()]
+    spread = [tuple(r) for r in ranking.number_rows_distributed(df, order).orderBy("position").collect()]
+    assert spread == single
+    assert [r[0] for r in spread] == list(range(1, len(rows) + 1))
