@@ -173,3 +173,17 @@ def county_anomalies(
             "county_median", "county_score", "state_median", "state_score", "reason",
         )
     )
+
+
+def reporting_gaps(days: DataFrame, entity: str = "uid", date_col: str = "report_date") -> DataFrame:
+    """Per entity, from distinct (entity, day) rows: first and last day, days reported, days
+    missing in that range, and the longest run of consecutive missing days (0 when none)."""
+    w = Window.partitionBy(entity).orderBy(date_col)
+    gaps = days.withColumn("_gap", F.datediff(F.col(date_col), F.lag(date_col).over(w)) - 1)
+    return gaps.groupBy(entity).agg(
+        F.min(date_col).alias("first_date"),
+        F.max(date_col).alias("last_date"),
+        F.count(F.lit(1)).alias("reported_days"),
+        (F.datediff(F.max(date_col), F.min(date_col)) + 1 - F.count(F.lit(1))).cast("bigint").alias("missing_days"),
+        F.coalesce(F.max("_gap"), F.lit(0)).cast("int").alias("longest_gap_days"),
+    )

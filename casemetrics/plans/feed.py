@@ -205,3 +205,25 @@ SELECT province_state, report_date, CAST(SUM(confirmed) AS BIGINT) AS confirmed,
        CAST(COUNT(DISTINCT uid) AS BIGINT) AS counties
 FROM c GROUP BY province_state, report_date
 """
+
+
+def county_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county: its first and last reported day, days reported, days missing in between and
+    the longest run of consecutive missing days.
+
+    Any delivery reports a day, so only the distinct (county, day) pairs matter; the feed is
+    hash-partitioned by county once and the de-duplication, the day-to-day window and the
+    summary all run on that partitioning.
+    """
+    days = tables.county_reports(spark, data_dir, ["uid", "report_date"]).repartition("uid").distinct()
+    return feed_ops.reporting_gaps(days)
+
+
+COUNTY_REPORTING_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT uid, report_date FROM county_reports),
+g AS (SELECT uid, report_date, report_date - LAG(report_date) OVER (PARTITION BY uid ORDER BY report_date) - 1 AS gap FROM d)
+SELECT uid, MIN(report_date) AS first_date, MAX(report_date) AS last_date, CAST(COUNT(*) AS BIGINT) AS reported_days,
+       CAST(MAX(report_date) - MIN(report_date) + 1 - COUNT(*) AS BIGINT) AS missing_days,
+       CAST(COALESCE(MAX(gap), 0) AS INTEGER) AS longest_gap_days
+FROM g GROUP BY uid
+"""
