@@ -22,11 +22,6 @@ def utc_midnight_after(day: Column | str, days: int) -> Column:
     return (F.unix_date(_col(day)).cast("long") + F.lit(days)) * F.lit(_MICROS_PER_DAY)
 
 
-def days_between(later: Column | str, earlier: Column | str) -> Column:
-    """Whole days from ``earlier`` to ``later`` (both dates)."""
-    return F.datediff(_col(later), _col(earlier))
-
-
 def week_start(day: Column | str) -> Column:
     """The Monday on or before ``day``."""
     d = _col(day)

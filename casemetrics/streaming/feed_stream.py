@@ -52,24 +52,24 @@ def merge_county_days(batch: DataFrame, table_path: str, then=None) -> None:
     Only the report_date partitions present in the batch are read (the batch's distinct days,
     a list bounded by the calendar, pick the folders), merged (latest delivery wins) and
     replaced. The merged rows are checkpointed to the shared folder first, so the
-    overwrite never reads the folder it replaces; the first batch, with no table yet, is kept
-    in memory (spilling to disk) instead. ``then``, if given, receives the merged rows of the
-    touched days before they are released.
+    overwrite never reads the folder it replaces. The batch's latest deliveries are kept in
+    memory (spilling to disk) for the duration of the merge, so the batch is scanned once.
+    ``then``, if given, receives the merged rows of the touched days before they are released.
     """
     spark = batch.sparkSession
-    days = sorted(r[0] for r in batch.select("report_date").distinct().collect())
-    existing = touched_partitions(spark, table_path, batch.schema, "report_date", days)
-    latest = feed_ops.current_view(batch)
-    if existing is None:
-        merged = latest.persist(StorageLevel.MEMORY_AND_DISK)
-    else:
-        merged = cut_lineage(feed_ops.current_view(existing.select(*batch.columns).unionByName(latest)))
+    latest = feed_ops.current_view(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        days = sorted(r[0] for r in latest.select("report_date").distinct().collect())
+        existing = touched_partitions(spark, table_path, batch.schema, "report_date", days)
+        if existing is None:
+            merged = latest
+        else:
+            merged = cut_lineage(feed_ops.current_view(existing.select(*batch.columns).unionByName(latest)))
         parquet.refresh_partitions(merged, table_path, "report_date")
         if then is not None:
             then(merged)
     finally:
-        merged.unpersist()
+        latest.unpersist()
 
 
 def _run(query_builder, checkpoint: str, wait: bool):
