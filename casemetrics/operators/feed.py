@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemetrics.functions import utc_day, utc_midnight_after
+from casemetrics.operators.joins import fits_broadcast
+from casemetrics.workspace import cut_lineage
 
 COUNTY_DAY = ["uid", "report_date"]
 
@@ -138,27 +140,50 @@ def county_anomalies(
     least ``min_excess`` cases above it, of the county's own history (``county_spike``) or of
     the state's counties on that day (``state_spike``).
 
-    Medians come from ``percentile_approx`` evaluated as window aggregates, so the per-county
-    scores reuse the partitioning of the day-over-day window and the per-state-day scores need
-    one more shuffle; no group is collected anywhere.
+    County medians are window aggregates over one county's history (bounded by the number of
+    days). State-day medians are grouped ``percentile_approx`` sketches, merged map-side, so a
+    state holding a large share of the rows never lands in one task. The county-level frame is
+    stored once in the shared checkpoint folder; the two per-state-day tables (one row per
+    state and day) are stored too and joined back NULL-safe with a broadcast after a row-count
+    check, so the county-day rows are never shuffled by state.
     """
     by_county = Window.partitionBy("uid")
     daily = current.withColumn(
         "new_cases", F.col("confirmed") - F.lag("confirmed").over(by_county.orderBy("report_date"))
     )
 
-    def robust(df: DataFrame, window: Window, prefix: str) -> DataFrame:
-        med = F.percentile_approx("new_cases", 0.5, accuracy).over(window)
-        with_med = df.withColumn(f"{prefix}_median", med)
-        dev = F.abs(F.col("new_cases") - F.col(f"{prefix}_median"))
-        mad = F.percentile_approx(dev, 0.5, accuracy).over(window)
+    def scored(df: DataFrame, prefix: str, median: str, mad) -> DataFrame:
         scale = F.greatest(F.lit(1.4826) * F.coalesce(mad, F.lit(0)), F.lit(1.0))
-        excess = F.col("new_cases") - F.col(f"{prefix}_median")
-        return with_med.withColumn(f"{prefix}_score", F.round(excess / scale, 2)).withColumn(
+        excess = F.col("new_cases") - F.col(median)
+        return df.withColumn(f"{prefix}_score", F.round(excess / scale, 2)).withColumn(
             f"_{prefix}_hit", (F.col(f"{prefix}_score") > threshold) & (excess >= min_excess)
         )
 
-    scored = robust(robust(daily, by_county, "county"), Window.partitionBy("province_state", "report_date"), "state")
+    county_med = daily.withColumn("county_median", F.percentile_approx("new_cases", 0.5, accuracy).over(by_county))
+    county_dev = F.abs(F.col("new_cases") - F.col("county_median"))
+    county = cut_lineage(
+        scored(county_med, "county", "county_median", F.percentile_approx(county_dev, 0.5, accuracy).over(by_county))
+    )
+
+    keys = ["province_state", "report_date"]
+
+    def join_back(left: DataFrame, right: DataFrame) -> DataFrame:
+        renamed = right.select(*[F.col(k).alias(f"_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+        if fits_broadcast(renamed):
+            renamed = F.broadcast(renamed)
+        cond = [left[k].eqNullSafe(renamed[f"_{k}"]) for k in keys]
+        return left.join(renamed, cond).drop(*[f"_{k}" for k in keys])
+
+    state_med = cut_lineage(
+        county.groupBy(*keys).agg(F.percentile_approx("new_cases", 0.5, accuracy).alias("state_median"))
+    )
+    with_med = join_back(county, state_med)
+    state_dev = F.abs(F.col("new_cases") - F.col("state_median"))
+    state_mad = cut_lineage(
+        with_med.groupBy(*keys).agg(F.percentile_approx(state_dev, 0.5, accuracy).alias("_state_mad"))
+    )
+    both = scored(join_back(with_med, state_mad), "state", "state_median", F.col("_state_mad"))
+
     reason = (
         F.when(F.col("new_cases") < 0, "negative_new_cases")
         .when(F.col("deaths") > F.col("confirmed"), "deaths_exceed_confirmed")
@@ -166,7 +191,7 @@ def county_anomalies(
         .when(F.col("_state_hit"), "state_spike")
     )
     return (
-        scored.withColumn("reason", reason)
+        both.withColumn("reason", reason)
         .filter(F.col("reason").isNotNull())
         .select(
             "uid", "province_state", "report_date", "confirmed", "deaths", "new_cases",
