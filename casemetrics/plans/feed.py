@@ -7,9 +7,10 @@ groups are small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casemetrics.functions import ratio
 from casemetrics.operators import aggregates, feed as feed_ops, ranking, windows
 from casemetrics.sources import tables
 
@@ -227,3 +228,41 @@ SELECT uid, MIN(report_date) AS first_date, MAX(report_date) AS last_date, CAST(
        CAST(COALESCE(MAX(gap), 0) AS INTEGER) AS longest_gap_days
 FROM g GROUP BY uid
 """
+
+
+def state_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, at its latest day in the current view: the summed confirmed total, the total
+    seven days earlier (NULL when that day is missing), the change and the percentage increase.
+
+    Works on the state-day totals (one row per state and day), so the per-state window and
+    summary handle a small table whatever the size of the feed.
+    """
+    daily = state_daily_totals(spark, data_dir).select("province_state", "report_date", "confirmed")
+    with_as_of = daily.withColumn("_as_of", F.max("report_date").over(Window.partitionBy("province_state")))
+    week_ago = F.col("report_date") == F.date_sub(F.col("_as_of"), 7)
+    per_state = with_as_of.groupBy("province_state").agg(
+        F.max("report_date").alias("as_of"),
+        F.max_by(F.struct("confirmed"), "report_date").alias("_last"),
+        F.max(F.when(week_ago, F.col("confirmed"))).alias("confirmed_last_week"),
+    )
+    change = per_state.select(
+        "province_state",
+        "as_of",
+        F.col("_last.confirmed").alias("confirmed"),
+        "confirmed_last_week",
+        (F.col("_last.confirmed") - F.col("confirmed_last_week")).alias("week_change"),
+    )
+    return change.withColumn("week_pct_increase", ratio("week_change", "confirmed_last_week", 100, 2))
+
+
+STATE_WEEKLY_CHANGE_SQL = f"""
+WITH d AS (SELECT province_state, report_date, SUM(confirmed) AS confirmed FROM ({CURRENT_FEED_SQL})
+           GROUP BY province_state, report_date),
+l AS (SELECT province_state, MAX(report_date) AS as_of, ARG_MAX_NULL(confirmed, report_date) AS confirmed
+      FROM d GROUP BY province_state)
+SELECT l.province_state, l.as_of, CAST(l.confirmed AS BIGINT) AS confirmed, CAST(w.confirmed AS BIGINT) AS confirmed_last_week,
+       CAST(l.confirmed - w.confirmed AS BIGINT) AS week_change,
+       CAST(ROUND(CAST((l.confirmed - w.confirmed) / NULLIF(w.confirmed, 0) * 100 AS DECIMAL(38,9)), 2) AS DOUBLE)
+         AS week_pct_increase
+FROM l LEFT JOIN d w ON w.province_state IS NOT DISTINCT FROM l.province_state AND w.report_date = l.as_of - INTERVAL 7 DAY
+"""
