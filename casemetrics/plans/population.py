@@ -1,6 +1,6 @@
 """Analyses of the population dimension (``territory_stats``: one row per country or territory).
 
-Rates are per row: a name listed twice (with stale figures) gives two rows, as in the source.
+Rates are per row: a name listed twice (with stale figures) gives two rows.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ FROM territory_stats
 
 
 def deaths_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deaths per 100 people (the source's definition of per capita), four decimals."""
+    """Deaths per 100 people (this library's definition of per capita), four decimals."""
     dim = tables.territory_stats(spark, data_dir, ["country", "population", "total_deaths"])
     return rates.per_population(dim, "total_deaths", "deaths_per_capita", 100, 4)
 
