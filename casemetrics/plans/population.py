@@ -65,7 +65,7 @@ POPULATION_LOOKUP_SQL = "SELECT country, population FROM territory_stats WHERE c
 
 def region_infection_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health regions ranked by the unweighted mean of their rows' cases per 1,000 people."""
-    dim =tables.territory_stats(spark, data_dir, ["who_region", "total_cases", "population"])
+    dim = tables.territory_stats(spark, data_dir, ["who_region", "total_cases", "population"])
     per_row = rates.per_population(dim, "total_cases", "confirmed_per_1000", 1000, 2)
     means = aggregates.group_mean(per_row, ["who_region"], "confirmed_per_1000", "avg_infection_rate")
     order = [F.col("avg_infection_rate").desc_nulls_last(), F.col("who_region").asc_nulls_last()]
