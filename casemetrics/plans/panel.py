@@ -414,3 +414,40 @@ def approx_death_pct_quantiles(spark: SparkSession, data_dir: str, accuracy: int
         F.percentile_approx("death_pct", [0.5, 0.9], accuracy).alias("_q"),
     )
     return per_region.select("who_region", "countries", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def region_doubling_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per health region (NULL one group), at its latest day: the confirmed total summed over the
+    region's countries that day, and the days since the region total was at most half of it.
+
+    Country-days are de-duplicated and summed per region and day first (partial aggregation),
+    so the per-region window runs over one row per region and day.
+    """
+    rows = tables.country_days(spark, data_dir, ["who_region", "country", "report_date", "confirmed"]).distinct()
+    daily = rows.groupBy("who_region", "report_date").agg(F.sum("confirmed").alias("confirmed"))
+    latest = daily.withColumn("_latest", F.max_by("confirmed", "report_date").over(Window.partitionBy("who_region")))
+    per_region = latest.groupBy("who_region").agg(
+        F.max("report_date").alias("as_of"),
+        F.max_by("confirmed", "report_date").alias("confirmed"),
+        F.max(F.when(F.col("confirmed") * 2 <= F.col("_latest"), F.col("report_date"))).alias("_half_date"),
+    )
+    return per_region.select(
+        "who_region",
+        "as_of",
+        "confirmed",
+        F.when(F.col("confirmed") > 0, F.datediff("as_of", "_half_date")).cast("int").alias("doubling_days"),
+    )
+
+
+REGION_DOUBLING_TIME_SQL = """
+WITH d AS (SELECT who_region, report_date, SUM(confirmed) AS confirmed
+           FROM (SELECT DISTINCT who_region, country, report_date, confirmed FROM country_days)
+           GROUP BY who_region, report_date),
+l AS (SELECT who_region, MAX(report_date) AS as_of, ARG_MAX_NULL(confirmed, report_date) AS confirmed
+      FROM d GROUP BY who_region)
+SELECT l.who_region, l.as_of, CAST(l.confirmed AS BIGINT) AS confirmed,
+       CAST(CASE WHEN l.confirmed > 0 THEN l.as_of - (SELECT MAX(report_date) FROM d
+             WHERE d.who_region IS NOT DISTINCT FROM l.who_region AND d.confirmed * 2 <= l.confirmed) END AS INTEGER)
+         AS doubling_days
+FROM l
+"""
