@@ -72,9 +72,15 @@ def merge_county_days(batch: DataFrame, table_path: str, then=None) -> None:
         latest.unpersist()
 
 
-def _run(query_builder, checkpoint: str, wait: bool):
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    if wait:
+def _run(query_builder, checkpoint: str, wait: bool, every: str | None):
+    """Start the query: catch up on what has landed and stop (``availableNow``), or, with
+    ``every`` (such as ``"1 minute"``), keep running with a processing-time trigger."""
+    builder = query_builder.option("checkpointLocation", checkpoint)
+    if every is None:
+        query = builder.trigger(availableNow=True).start()
+    else:
+        query = builder.trigger(processingTime=every).start()
+    if wait and every is None:
         query.awaitTermination()
     return query
 
@@ -87,17 +93,19 @@ def upsert_county_days(
     checkpoint: str,
     max_files_per_trigger: int = 1,
     wait: bool = True,
+    every: str | None = None,
 ):
     """Keep the current county-day table at ``table_path`` up to date from the feed files under
-    ``source``. Processes what is available, then stops (``availableNow``); with ``wait`` it
-    returns the table as read back, otherwise the running query."""
+    ``source``. By default it processes what is available, then stops (``availableNow``) and,
+    with ``wait``, returns the table as read back; with ``every`` it keeps running on a
+    processing-time trigger and returns the running query."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_county_days(batch, table_path)
 
     stream = feed_source(spark, source, schema, max_files_per_trigger)
-    query = _run(stream.writeStream.foreachBatch(apply), checkpoint, wait)
-    if not wait:
+    query = _run(stream.writeStream.foreachBatch(apply), checkpoint, wait, every)
+    if not wait or every is not None:
         return query
     return parquet.read_dataset(spark, table_path).select(*schema.fieldNames())
 
@@ -111,6 +119,7 @@ def stream_state_totals(
     max_days_late: int = 14,
     max_files_per_trigger: int = 1,
     wait: bool = True,
+    every: str | None = None,
 ):
     """State-day totals from the feed, ignoring deliveries more than ``max_days_late`` days late.
 
@@ -128,8 +137,8 @@ def stream_state_totals(
         merge_county_days(feed_ops.with_lateness_limit(batch, max_days_late), county_path, write_totals)
 
     stream = feed_source(spark, source, schema, max_files_per_trigger)
-    query = _run(stream.writeStream.foreachBatch(apply), checkpoint, wait)
-    if not wait:
+    query = _run(stream.writeStream.foreachBatch(apply), checkpoint, wait, every)
+    if not wait or every is not None:
         return query
     return parquet.read_dataset(spark, totals_path).select("province_state", "report_date", "confirmed", "deaths", "counties")
 
@@ -142,6 +151,7 @@ def stream_county_latest(
     checkpoint: str,
     max_files_per_trigger: int = 1,
     wait: bool = True,
+    every: str | None = None,
 ):
     """Each county's newest figures (greatest report_date, then latest delivery) maintained by a
     streaming aggregation whose state holds one row per county; after every micro-batch the full
@@ -153,7 +163,7 @@ def stream_county_latest(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table_path)
 
-    query = _run(latest.writeStream.outputMode("complete").foreachBatch(apply), checkpoint, wait)
-    if not wait:
+    query = _run(latest.writeStream.outputMode("complete").foreachBatch(apply), checkpoint, wait, every)
+    if not wait or every is not None:
         return query
     return parquet.read_dataset(spark, table_path).select(*schema.fieldNames())

@@ -133,3 +133,19 @@ def test_county_latest_stream_keeps_the_newest_date(spark, feed_pdf, files_per_b
     assert_same_rows(spark_rows(got), spark_rows(expected), got.columns)
     alpha = [r for r in got.collect() if r.uid == 1][0]
     assert alpha.report_date == dt.date(2021, 1, 12)
+
+
+def test_continuous_trigger_keeps_the_table_current(spark, feed_pdf):
+    landing, table, checkpoint = new_dirs()
+    land(feed_pdf, landing, slice(0, 5))
+    schema = batch_feed(spark, landing).schema
+    query = feed_stream.upsert_county_days(spark, landing, schema, table, checkpoint, 2, every="1 second")
+    try:
+        query.processAllAvailable()
+        land(feed_pdf, landing, slice(5, None))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(table).select(*schema.fieldNames())
+    expected = feed_ops.current_view(batch_feed(spark, landing)).select(*schema.fieldNames())
+    assert_same_rows(spark_rows(got), spark_rows(expected), got.columns)
