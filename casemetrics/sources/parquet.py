@@ -35,9 +35,14 @@ def read_dataset(spark: SparkSession, path: str, like: DataFrame | None = None)
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
+def _write_tasks(spark: SparkSession) -> int:
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(value) if value and value.isdigit() else spark.sparkContext.defaultParallelism
+
+
 def spread_by(df: DataFrame, partition_col: str, files_per_value: int = 1) -> DataFrame:
     """Hash-partition ``df`` by ``partition_col`` (and a salt when ``files_per_value > 1``)."""
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _write_tasks(df.sparkSession)
     if files_per_value <= 1:
         return df.repartition(tasks, partition_col)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
