@@ -26,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 
 from casemetrics.operators import feed as feed_ops
 from casemetrics.sources import parquet
-from casemetrics.workspace import cut_lineage
+from casemetrics.workspace import cut_lineage, run_dir
 
 
 def feed_source(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
@@ -46,15 +46,17 @@ def touched_partitions(spark: SparkSession, table_path: str, schema: StructType,
         return None
 
 
-def merge_county_days(batch: DataFrame, table_path: str, then=None) -> None:
+def merge_county_days(batch: DataFrame, table_path: str, then=None, staging: str | None = None) -> None:
     """Merge a batch of feed rows into the county-day table at ``table_path``.
 
     Only the report_date partitions present in the batch are read (the batch's distinct days,
     a list bounded by the calendar, pick the folders), merged (latest delivery wins) and
-    replaced. The merged rows are checkpointed to the shared folder first, so the
-    overwrite never reads the folder it replaces. The batch's latest deliveries are kept in
-    memory (spilling to disk) for the duration of the merge, so the batch is scanned once.
-    ``then``, if given, receives the merged rows of the touched days before they are released.
+    replaced. The merged rows are first written to ``staging`` (a folder the job owns,
+    replaced on every batch, so scratch space stays at one batch) or, without it, checkpointed
+    to the shared folder; either way the overwrite never reads the folder it replaces. The
+    batch's latest deliveries are kept in memory (spilling to disk) for the duration of the
+    merge, so the batch is scanned once. ``then``, if given, receives the merged rows of the
+    touched days.
     """
     spark = batch.sparkSession
     latest = feed_ops.current_view(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -64,7 +66,8 @@ def merge_county_days(batch: DataFrame, table_path: str, then=None) -> None:
         if existing is None:
             merged = latest
         else:
-            merged = cut_lineage(feed_ops.current_view(existing.select(*batch.columns).unionByName(latest)))
+            combined = feed_ops.current_view(existing.select(*batch.columns).unionByName(latest))
+            merged = parquet.write_and_read(combined, staging) if staging else cut_lineage(combined)
         parquet.refresh_partitions(merged, table_path, "report_date")
         if then is not None:
             then(merged)
@@ -100,8 +103,10 @@ def upsert_county_days(
     with ``wait``, returns the table as read back; with ``every`` it keeps running on a
     processing-time trigger and returns the running query."""
 
+    staging = run_dir(spark, "county_day_merge")
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_county_days(batch, table_path)
+        merge_county_days(batch, table_path, staging=staging)
 
     stream = feed_source(spark, source, schema, max_files_per_trigger)
     query = _run(stream.writeStream.foreachBatch(apply), checkpoint, wait, every)
@@ -133,8 +138,10 @@ def stream_state_totals(
     def write_totals(merged: DataFrame) -> None:
         parquet.refresh_partitions(feed_ops.state_daily_totals(merged), totals_path, "report_date")
 
+    staging = run_dir(spark, "county_day_merge")
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_county_days(feed_ops.with_lateness_limit(batch, max_days_late), county_path, write_totals)
+        merge_county_days(feed_ops.with_lateness_limit(batch, max_days_late), county_path, write_totals, staging)
 
     stream = feed_source(spark, source, schema, max_files_per_trigger)
     query = _run(stream.writeStream.foreachBatch(apply), checkpoint, wait, every)
