@@ -6,8 +6,8 @@ date:
 * ``upsert_county_days``: the current county-day table (the latest delivery of each county and
   day wins), partitioned by report_date. Every micro-batch is merged only into the report_date
   partitions it touches, with dynamic partition overwrite.
-* ``stream_state_totals``: the same merge after dropping rows delivered too late, plus state-day
-  totals recomputed for the touched days.
+* ``stream_state_totals``: the same merge after dropping rows delivered too late, plus the
+  small state-day totals table with the touched days recomputed.
 * ``stream_county_latest``: each county's newest figures, kept by Spark's streaming aggregation
   state (one row per county) and written out in full after every micro-batch.
 
@@ -128,20 +128,29 @@ def stream_state_totals(
 ):
     """State-day totals from the feed, ignoring deliveries more than ``max_days_late`` days late.
 
-    Keeps the filtered current county-day table under ``table_path/county_days`` and the
-    state-day totals under ``table_path/state_days``; each batch replaces only the days it
-    touches in both.
+    Keeps the filtered current county-day table under ``table_path/county_days`` (partitioned
+    by day; each batch replaces only the days it touches) and the state-day totals under
+    ``table_path/state_days``. The totals hold one row per state and day, a table bounded by
+    the calendar, so each batch rewrites it whole with the touched days replaced.
     """
     county_path = f"{table_path.rstrip('/')}/county_days"
     totals_path = f"{table_path.rstrip('/')}/state_days"
+    staging = run_dir(spark, "state_totals_merge")
 
     def write_totals(merged: DataFrame) -> None:
-        parquet.refresh_partitions(feed_ops.state_daily_totals(merged), totals_path, "report_date")
-
-    staging = run_dir(spark, "county_day_merge")
+        fresh = feed_ops.state_daily_totals(merged)
+        try:
+            old = spark.read.parquet(totals_path).select(*fresh.columns)
+        except AnalysisException:
+            old = None
+        if old is not None:
+            kept = old.join(fresh.select("report_date").distinct(), "report_date", "left_anti")
+            fresh = kept.unionByName(fresh)
+        parquet.write_dataset(parquet.write_and_read(fresh, f"{staging}/state_days"), totals_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_county_days(feed_ops.with_lateness_limit(batch, max_days_late), county_path, write_totals, staging)
+        counted = feed_ops.with_lateness_limit(batch, max_days_late)
+        merge_county_days(counted, county_path, write_totals, f"{staging}/county_days")
 
     stream = feed_source(spark, source, schema, max_files_per_trigger)
     query = _run(stream.writeStream.foreachBatch(apply), checkpoint, wait, every)
