@@ -10,8 +10,11 @@ The package is layered the way a Spark job is written:
                  plus the report jobs that write several datasets at once;
 * ``streaming``  Structured Streaming jobs over the county feed.
 
-Operators never collect, print or change session settings; only readers, writers and jobs
-trigger work.
+Operators never print or change session settings and return lazy DataFrames. A few run a
+small job while building the plan, each saying so: a bounded row count before a broadcast, a
+lineage cut into the shared checkpoint folder (iterative spike rounds, distributed ranking,
+anomaly scoring), the one-row type decision of CSV type inference, and the distinct days of
+a streaming micro-batch.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming", "workspace"]

@@ -1 +1 @@
-"""Lazy DataFrame-to-DataFrame operators; none of them collects, prints or changes settings."""
+"""DataFrame-to-DataFrame operators; they return lazy plans and never change session settings."""
