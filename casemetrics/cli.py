@@ -28,8 +28,12 @@ def analyses() -> dict:
     found = {}
     for module in (panel, population, linked, world, snapshot, feed, lines, storage, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:
+            signature = inspect.signature(fn)
+            params = list(signature.parameters.values())
+            takes_tables = [p.name for p in params[:2]] == ["spark", "data_dir"]
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            returns_frame = signature.return_annotation in ("DataFrame", "pyspark.sql.DataFrame")
+            if fn.__module__ == module.__name__ and not name.startswith("_") and takes_tables and rest_optional and returns_frame:
                 found[name] = fn
     return found
 
