@@ -266,3 +266,62 @@ SELECT l.province_state, l.as_of, CAST(l.confirmed AS BIGINT) AS confirmed, CAST
          AS week_pct_increase
 FROM l LEFT JOIN d w ON w.province_state IS NOT DISTINCT FROM l.province_state AND w.report_date = l.as_of - INTERVAL 7 DAY
 """
+
+
+def county_doubling_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county, at its latest day in the current view: confirmed, and the days since its
+    confirmed total was at most half of that (NULL when it never was, or when the latest total
+    is NULL or not positive).
+
+    The feed is hash-partitioned by county once; the latest-delivery view, the per-county
+    window and the per-county summary all run on that partitioning.
+    """
+    rows = tables.county_reports(spark, data_dir, ["uid", "report_date", "confirmed", "loaded_at"]).repartition("uid")
+    current = feed_ops.current_view(rows)
+    latest = current.withColumn("_latest", F.max_by("confirmed", "report_date").over(Window.partitionBy("uid")))
+    per_county = latest.groupBy("uid").agg(
+        F.max("report_date").alias("as_of"),
+        F.max_by(F.struct("confirmed"), "report_date").alias("_last"),
+        F.max(F.when(F.col("confirmed") * 2 <= F.col("_latest"), F.col("report_date"))).alias("_half_date"),
+    )
+    confirmed = F.col("_last.confirmed")
+    return per_county.select(
+        "uid",
+        "as_of",
+        confirmed.alias("confirmed"),
+        F.when(confirmed > 0, F.datediff("as_of", "_half_date")).cast("int").alias("doubling_days"),
+    )
+
+
+COUNTY_DOUBLING_TIME_SQL = f"""
+WITH c AS ({CURRENT_FEED_SQL}),
+l AS (SELECT uid, MAX(report_date) AS as_of, ARG_MAX_NULL(confirmed, report_date) AS confirmed FROM c GROUP BY uid)
+SELECT l.uid, l.as_of, l.confirmed,
+       CAST(CASE WHEN l.confirmed > 0 THEN l.as_of - (SELECT MAX(report_date) FROM c
+             WHERE c.uid = l.uid AND c.confirmed * 2 <= l.confirmed) END AS INTEGER) AS doubling_days
+FROM l
+"""
+
+
+def state_death_pct_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state on its latest day in the current view: summed confirmed and deaths, and deaths
+    as a percentage of confirmed (half up, two decimals; NULL when confirmed is 0 or NULL)."""
+    daily = state_daily_totals(spark, data_dir)
+    last = daily.groupBy("province_state").agg(
+        F.max("report_date").alias("as_of"),
+        F.max_by(F.struct("confirmed", "deaths"), "report_date").alias("_last"),
+    )
+    out = last.select("province_state", "as_of", F.col("_last.confirmed").alias("confirmed"), F.col("_last.deaths").alias("deaths"))
+    return out.withColumn("death_pct", ratio("deaths", "confirmed", 100, 2))
+
+
+STATE_DEATH_PCT_LATEST_SQL = f"""
+WITH d AS (SELECT province_state, report_date, SUM(confirmed) AS confirmed, SUM(deaths) AS deaths
+           FROM ({CURRENT_FEED_SQL}) GROUP BY province_state, report_date)
+SELECT province_state, MAX(report_date) AS as_of,
+       CAST(ARG_MAX_NULL(confirmed, report_date) AS BIGINT) AS confirmed,
+       CAST(ARG_MAX_NULL(deaths, report_date) AS BIGINT) AS deaths,
+       CAST(ROUND(CAST(ARG_MAX_NULL(deaths, report_date) / NULLIF(ARG_MAX_NULL(confirmed, report_date), 0) * 100
+                       AS DECIMAL(38,9)), 2) AS DOUBLE) AS death_pct
+FROM d GROUP BY province_state
+"""
