@@ -325,3 +325,40 @@ SELECT province_state, MAX(report_date) AS as_of,
                        AS DECIMAL(38,9)), 2) AS DOUBLE) AS death_pct
 FROM d GROUP BY province_state
 """
+
+
+def county_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county at its latest day in the current view: confirmed, confirmed on the day exactly
+    seven days earlier (NULL when that day is missing), the change and the percentage increase
+    (half up, two decimals; NULL when the earlier value is NULL or 0).
+
+    The feed is hash-partitioned by county once for the latest-delivery view, the per-county
+    window and the summary.
+    """
+    rows = tables.county_reports(spark, data_dir, ["uid", "report_date", "confirmed", "loaded_at"]).repartition("uid")
+    current = feed_ops.current_view(rows)
+    with_as_of = current.withColumn("_as_of", F.max("report_date").over(Window.partitionBy("uid")))
+    week_ago = F.col("report_date") == F.date_sub(F.col("_as_of"), 7)
+    per_county = with_as_of.groupBy("uid").agg(
+        F.max("report_date").alias("as_of"),
+        F.max_by(F.struct("confirmed"), "report_date").alias("_last"),
+        F.max(F.when(week_ago, F.col("confirmed"))).alias("confirmed_last_week"),
+    )
+    change = per_county.select(
+        "uid",
+        "as_of",
+        F.col("_last.confirmed").alias("confirmed"),
+        "confirmed_last_week",
+        (F.col("_last.confirmed") - F.col("confirmed_last_week")).alias("week_change"),
+    )
+    return change.withColumn("week_pct_increase", ratio("week_change", "confirmed_last_week", 100, 2))
+
+
+COUNTY_WEEKLY_CHANGE_SQL = f"""
+WITH c AS ({CURRENT_FEED_SQL}),
+l AS (SELECT uid, MAX(report_date) AS as_of, ARG_MAX_NULL(confirmed, report_date) AS confirmed FROM c GROUP BY uid)
+SELECT l.uid, l.as_of, l.confirmed, w.confirmed AS confirmed_last_week, l.confirmed - w.confirmed AS week_change,
+       CAST(ROUND(CAST((l.confirmed - w.confirmed) / NULLIF(w.confirmed, 0) * 100 AS DECIMAL(38,9)), 2) AS DOUBLE)
+         AS week_pct_increase
+FROM l LEFT JOIN c w ON w.uid = l.uid AND w.report_date = l.as_of - INTERVAL 7 DAY
+"""
