@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemetrics.llm.hashing import PUNCTUATION, list_column, shingles, tokens
+from casemetrics.workspace import cut_lineage
 
 SEED_WORDS = 3
 #: Share of an item that must be found, edits counting against it.
@@ -141,12 +142,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MI
     # One row per 64 positions of the filter, so the driver never gets more than the filter's size.
     for word, value in hashed.groupBy(F.shiftright("bit", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("value")
-    ).toLocalIterator():
+    ).collect():
         bits[word * 64 : word * 64 + 64] = [(value >> i) & 1 for i in range(64)]
     shared = spark.sparkContext.broadcast(np.packbits(bits).tobytes())
 
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    seeds = texts.mapInArrow(_seed_batches(shared), "doc_id long, gram long, at long")
+    seeds = cut_lineage(texts.mapInArrow(_seed_batches(shared), "doc_id long, gram long, at long"))
 
     # An item's rarer half of n-grams leads to it; ties count as rare.
     spread = seeds.groupBy("gram").agg(F.approx_count_distinct("doc_id").alias("n_docs"))
