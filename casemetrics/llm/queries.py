@@ -10,12 +10,17 @@ from casemetrics.llm import (
     language,
     licenses,
     main_text,
+    mixing,
     near_duplicates,
     repeated_lines,
+    sharding,
     urls,
     vector_search,
 )
 
+#: Words are what stands between blank characters.
+WORD = r"[^\x20\x09-\x0D]+"
+
 #: Host, path and verdict of the rules for pages.
 URL_RULES = [
     ("net", "/", "block"),
@@ -73,6 +78,21 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 24 shards with equal numbers of rows, equal texts together."""
+    placed = sharding.shard_documents(_table(spark, tables_dir, "documents", "doc_id", "text"), shards=24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "source", "text")
+    mixed = mixing.mix_sources(docs, F.regexp_count("text", F.lit(WORD)))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     docs = _table(spark, tables_dir, "documents", "doc_id", "text")
