@@ -19,7 +19,7 @@ SHARDS = 24
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; others and empty texts go."""
+    """Documents in a language that the labelled ones teach; others, empty texts and rows without an id go."""
     model = language.fit_language_model(docs.select("doc_id", "text", "lang"), language.read_pieces())
     sure = language.identify_language(docs, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LANGUAGE_SURE))
     return docs.join(sure.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -50,8 +50,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's shard and its place there; copies of a text share a shard."""
-    return sharding.shard_documents(docs, SHARDS)
+    """All rows with their shard and place there; copies of a text share a shard."""
+    placed = sharding.shard_documents(docs, SHARDS).select("doc_id", "shard", "slot")
+    return docs.dropDuplicates(["doc_id"]).join(placed, "doc_id")
 
 
 STAGES = [
