@@ -2,8 +2,8 @@
 
 One hash function orders the shingles of each document, and the smallest ``sketch`` values are
 its sketch. Inverted lists over combinations of retained values bring similar documents
-together, the sketch of a pair's union estimates its similarity, and the pairs left are
-confirmed on their full shingle sets.
+together, and the sketch of a pair's union estimates its similarity. Documents that may be alike
+form loose groups, in which all pairs are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -16,14 +16,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemetrics.llm import graphs
+from casemetrics.llm.filters import only_keys
 from casemetrics.llm.hashing import BLANKS, list_column, mix, shingles, tokens
 from casemetrics.workspace import cut_lineage
 
-SKETCH = 64
+SKETCH = 128
 #: Inverted lists a document enters, and the retained values that name a list together.
 LISTS, VALUES = 30, 5
+#: Estimated similarities this much below the wanted one still join a loose group.
+SLACK = 0.3
+#: Shingles and documents in a block; pairs of blocks are compared in one task.
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 300_000, 1000
 #: Members next to each other in a list, in random order, that are compared at first.
-NEIGHBOURS = 3
+NEIGHBOURS = 2
 _ORDERS = np.random.default_rng(7).integers(0, 2**63, (LISTS, VALUES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -52,59 +57,90 @@ def _sketch_batches(width: int):
                 sizes.append(len(values))
                 first.append(values.sum(dtype=np.uint64))
                 second.append(mix(values).sum(dtype=np.uint64))
-                kept.append(values[:SKETCH].copy())
-            padded = np.array([np.resize(v if len(v) else np.zeros(1, np.uint64), SKETCH) for v in kept], dtype=np.uint64)
-            names = _list_names(padded.reshape(-1, SKETCH))
+                kept.append((values[:SKETCH] >> np.uint64(33)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.array(np.array(first, np.uint64).view(np.int64)),
                     pa.array(np.array(second, np.uint64).view(np.int64)),
-                    list_column([v.view(np.int64) for v in kept], pa.int64()),
-                    list_column(list(names.view(np.int64)), pa.int64()),
+                    list_column(kept, pa.int32()),
                 ],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "lists"],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "sketch"],
             )
 
     return run
 
 
+def _list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each list that a class enters."""
+    for batch in batches:
+        for low in range(0, len(batch), 1000):
+            part = batch.slice(low, 1000)
+            sketches = [np.resize(v.values.to_numpy(), SKETCH) for v in part.column("sketch")]
+            names = _list_names(np.array(sketches).astype(np.uint64))
+            rows = pa.array(np.repeat(np.arange(len(part)), LISTS))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("class").take(rows), part.column("n_shingles").take(rows), pa.array(names.view(np.int64).ravel())],
+                names=["class", "n_shingles", "list"],
+            )
+
+
 def _similar_sketches(limit: float):
-    """Keep pairs whose similarity, estimated on the smallest values of the union, can reach ``limit``."""
+    """Keep pairs whose similarity, estimated on the smallest values of their union, reaches ``limit``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(len(batch), dtype=bool)
-            columns = []
-            for name in ("sketch_a", "sketch_b"):
-                column = batch.column(name)
-                columns.append((column.offsets.to_numpy(), column.values.to_numpy().view(np.uint64)))
-            (oa, a), (ob, b) = columns
+            (oa, a), (ob, b) = (
+                (column.offsets.to_numpy(), column.values.to_numpy()) for column in map(batch.column, ("sketch_a", "sketch_b"))
+            )
             for i in range(len(batch)):
-                x, y = a[oa[i] : oa[i + 1]], b[ob[i] : ob[i + 1]]
-                merged = np.sort(np.concatenate([x, y]))
-                twice = np.flatnonzero(merged[1:] == merged[:-1])
-                union = np.delete(merged, twice)[: SKETCH if max(len(x), len(y)) == SKETCH else None]
-                shared = np.searchsorted(merged[twice], union[-1], "right")
-                spread = 5 * np.sqrt(limit * (1 - limit) / len(union)) if len(union) >= SKETCH else 1e-9
-                keep[i] = shared / len(union) >= limit - spread
+                merged = np.sort(np.concatenate([a[oa[i] : oa[i + 1]], b[ob[i] : ob[i + 1]]]))
+                again = merged[1:] == merged[:-1]
+                union = np.delete(merged, np.flatnonzero(again))[:SKETCH]
+                keep[i] = np.searchsorted(merged[1:][again], union[-1], "right") >= limit * len(union)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return run
 
 
-def _confirmed(width: int, percent: int):
-    """Keep pairs whose full shingle sets are similar enough."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(_sets(batch.column("text_a"), width), _sets(batch.column("text_b"), width)):
-                both = np.sort(np.concatenate([x, y]))
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Whether each two of ``sets`` share at least ``percent`` of their union, as a matrix."""
+    sizes = np.array([len(x) for x in sets], dtype=np.int64)
+    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    shared = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for low in range(0, len(values), 4096):
+        part = slice(*np.searchsorted(column, [low, low + 4096]))
+        holds = np.zeros((len(sets), min(4096, len(values) - low)), dtype=np.float32)
+        holds[row[part], column[part] - low] = 1
+        shared += holds @ holds.T
+    shared = shared.astype(np.int64)
+    return 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+
+
+def _block_links(width: int, percent: int):
+    """The similar pairs of a pair of blocks, as few as connect the same documents."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ids = table["class"].to_numpy()
+        similar = similar_pairs([x for chunk in table["text"].chunks for x in _sets(chunk, width)], percent)
+        one, other = [], []
+        unseen = np.ones(len(ids), dtype=bool)
+        for first in range(len(ids)):
+            queue = [first] if unseen[first] else []
+            unseen[first] = False
+            while queue:
+                at = queue.pop()
+                found = np.flatnonzero(similar[at] & unseen)
+                unseen[found] = False
+                queue.extend(found)
+                one.append(np.full(len(found), ids[at]))
+                other.append(ids[found])
+        return pa.table({"a": np.concatenate(one), "b": np.concatenate(other)})
 
     return run
 
@@ -121,49 +157,51 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     in. A row without doc_id is in its copies' component, or has none.
 
     Documents with equal sets form one class at once, however many they are. Classes that share
-    an inverted list are first compared with few neighbours each; what this leaves apart is then
-    compared in full, so no list is cut short and no pair within a joined group is needed.
+    an inverted list are compared by their sketches, at first with few neighbours each, then with
+    all that this has left apart. Within the loose groups found that way every pair is compared in
+    full, block by block, so that large groups are spread over tasks and no link is lost to a cap.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketched = cut_lineage(
         texts.mapInArrow(
             _sketch_batches(width),
-            "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, lists array<long>",
+            "doc_id long, n_shingles long, set_a long, set_b long, sketch array<int>",
         )
     )
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = sketched.where("n_shingles > 0").groupBy(*same_set).agg(
-        F.min("doc_id").alias("class"), F.first("sketch").alias("sketch"), F.first("lists").alias("lists")
+        F.min("doc_id").alias("class"), F.first("sketch").alias("sketch")
     )
     classes = cut_lineage(classes.where("class is not null"))
 
     by_list = Window.partitionBy("list").orderBy(F.xxhash64("class", "list"), "class")
-    members = classes.select("class", "n_shingles", F.explode("lists").alias("list"))
-    near = [F.lag(F.struct("class", "n_shingles"), i).over(by_list) for i in range(1, NEIGHBOURS + 1)]
-    nearest = (
-        members.select("class", "n_shingles", F.array(*near).alias("near"))
-        .select("class", "n_shingles", F.explode("near").alias("other"))
-        .where("other is not null")
-        .select(F.col("class").alias("x"), F.col("n_shingles").alias("nx"), F.col("other.class").alias("y"), F.col("other.n_shingles").alias("ny"))
+    before = [F.lag(F.struct("class", "n_shingles"), i).over(by_list) for i in range(1, NEIGHBOURS + 1)]
+    members = cut_lineage(
+        classes.select("class", "n_shingles", "sketch")
+        .mapInArrow(_list_batches, "class long, n_shingles long, list long")
+        .select("list", "class", "n_shingles", F.array_compact(F.array(*before)).alias("near"), F.lead("class").over(by_list).alias("next"))
+        .where("size(near) > 0 or next is not null")
+        .drop("next")
     )
-    links = _links(nearest, classes, texts, width, percent)
-    found = graphs.components(links)
+    nearest = members.select(F.col("class").alias("x"), F.col("n_shingles").alias("nx"), F.inline("near").alias("y", "ny"))
+    limit = percent / 100 - SLACK
+    alike = _alike(nearest, classes, limit)
+    loose = graphs.components(alike)
 
-    placed = members.join(found, F.col("class") == F.col("node"), "left").select(
+    placed = members.join(loose, F.col("class") == F.col("node"), "left").select(
         "list", "class", "n_shingles", F.coalesce("component", "class").alias("component")
     )
     apart = placed.groupBy("list").agg(
         F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
     ).where(f"n > {NEIGHBOURS + 1} and low < high").select("list")
     placed = cut_lineage(placed.join(apart, "list", "left_semi"))
-    one, other = placed.alias("p"), placed.alias("q")
-    across = one.join(
-        other, F.expr("p.list = q.list and p.component < q.component and 100 * least(p.n_shingles, q.n_shingles)"
-                      f" >= {percent} * greatest(p.n_shingles, q.n_shingles)")
-    ).select(F.col("p.class").alias("x"), F.col("p.n_shingles").alias("nx"), F.col("q.class").alias("y"), F.col("q.n_shingles").alias("ny"))
-    more = _links(across, classes, texts, width, percent)
-    found = graphs.components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    fits = f"100 * least(p.n_shingles, q.n_shingles) >= {percent} * greatest(p.n_shingles, q.n_shingles)"
+    across = placed.alias("p").join(placed.alias("q"), F.expr(f"p.list = q.list and p.component < q.component and {fits}"))
+    across = across.selectExpr("p.class x", "p.n_shingles nx", "q.class y", "q.n_shingles ny")
+    more = _alike(across, classes, limit)
+    loose = cut_lineage(graphs.components(loose.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)))
 
+    found = graphs.components(_confirmed(loose, classes, texts, width, percent))
     groups = classes.join(found, F.col("class") == F.col("node"), "left").select(
         *same_set, F.coalesce("component", "class").alias("component")
     )
@@ -173,23 +211,35 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
 
 
-def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (x, y) whose sets are similar enough, as (a, b)."""
+def _alike(pairs: DataFrame, classes: DataFrame, limit: float) -> DataFrame:
+    """The pairs (x, y) whose similarity is estimated at ``limit`` or more, as (a, b)."""
     pairs = (
-        pairs.where(f"100 * least(nx, ny) >= {percent} * greatest(nx, ny)")
+        pairs.where(f"least(nx, ny) >= {limit} * greatest(nx, ny)")
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
     )
     sketch = classes.select("class", "sketch")
-    likely = cut_lineage(
+    return cut_lineage(
         pairs.join(sketch.toDF("a", "sketch_a"), "a")
         .join(sketch.toDF("b", "sketch_b"), "b")
-        .mapInArrow(_similar_sketches(percent / 100), "a long, b long")
+        .mapInArrow(_similar_sketches(limit), "a long, b long")
     )
-    ends = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    needed = texts.join(ends.hint("shuffle_hash"), "doc_id", "left_semi")
+
+
+def _confirmed(loose: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) within the loose groups (node, component), from comparing full sets."""
+    group = Window.partitionBy("component")
+    so_far = group.orderBy("class").rowsBetween(Window.unboundedPreceding, 0)
+    sized = loose.join(classes.select("class", "n_shingles"), F.col("node") == F.col("class"))
+    filled = F.greatest(F.sum("n_shingles").over(so_far) / BLOCK_SHINGLES, F.count("*").over(so_far) / BLOCK_DOCUMENTS)
+    blocks = sized.select("component", "class", F.floor(filled).alias("block"))
+    blocks = blocks.withColumn("last", F.max("block").over(group))
+    tasks = blocks.select(
+        "component", "class", "block", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("other")
+    ).select("component", "class", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    needed = only_keys(texts.where("doc_id is not null"), "doc_id", loose.select("node")).toDF("class", "text")
     return cut_lineage(
-        likely.join(needed.toDF("a", "text_a"), "a")
-        .join(needed.toDF("b", "text_b"), "b")
-        .mapInArrow(_confirmed(width, percent), "a long, b long")
+        tasks.join(needed, "class")
+        .groupBy("component", "low", "high")
+        .applyInArrow(_block_links(width, percent), "a long, b long")
     )
