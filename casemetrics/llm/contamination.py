@@ -14,21 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemetrics.llm.filters import key_filter, may_hold, only_keys
 from casemetrics.llm.hashing import PUNCTUATION, list_column, shingles, tokens
 from casemetrics.workspace import cut_lineage
 
 SEED_WORDS = 3
 #: Share of an item that must be found, edits counting against it.
 MIN_SCORE = 0.5
-#: Size of the filter of item n-grams that every task gets; 1 MB, however many items there are.
-FILTER_BITS = 1 << 23
-
-
-def _positions(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two filter positions for each n-gram."""
-    low = np.uint64(FILTER_BITS - 1)
-    return (grams & low).astype(np.int64), ((grams >> np.uint64(32)) & low).astype(np.int64)
-
 
 def _item_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -52,14 +44,12 @@ def _seed_batches(shared):
     """The n-grams of each text that pass the filter, with their positions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(np.frombuffer(shared.value, dtype=np.uint8)).astype(bool)
         for batch in batches:
             for part in tokens(batch.column(1), PUNCTUATION):
                 if len(part.hashes) < SEED_WORDS:
                     continue
                 grams = shingles(part.hashes, SEED_WORDS)
-                one, two = _positions(grams)
-                at = np.flatnonzero(bits[one] & bits[two])
+                at = np.flatnonzero(may_hold(shared.value, grams))
                 owner = np.searchsorted(part.bounds, at, "right") - 1
                 whole = at + SEED_WORDS <= part.bounds[owner + 1]
                 at, owner = at[whole], owner[whole]
@@ -126,7 +116,6 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MI
     Null and empty texts, rows without an id and items of fewer than three words take no part.
     Repeated rows give one result.
     """
-    spark = docs.sparkSession
     items = (
         benchmark.where("item_id is not null")
         .select(F.col("item_id").cast("long"), F.col("text").cast("string"))
@@ -135,17 +124,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MI
     )
     grams = items.select("item_id", "words", F.posexplode("grams").alias("item_at", "gram"))
 
-    bits = np.zeros(FILTER_BITS, dtype=bool)
-    hashed = grams.select(
-        F.explode(F.array(F.col("gram").bitwiseAND(FILTER_BITS - 1), F.shiftrightunsigned("gram", 32).bitwiseAND(FILTER_BITS - 1))).alias("bit")
-    )
-    # One row per 64 positions of the filter, so the driver never gets more than the filter's size.
-    for word, value in hashed.groupBy(F.shiftright("bit", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("value")
-    ).collect():
-        bits[word * 64 : word * 64 + 64] = [(value >> i) & 1 for i in range(64)]
-    shared = spark.sparkContext.broadcast(np.packbits(bits).tobytes())
-
+    shared = key_filter(grams.select("gram").distinct())
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     seeds = cut_lineage(texts.mapInArrow(_seed_batches(shared), "doc_id long, gram long, at long"))
 
@@ -154,7 +133,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MI
     counted = grams.join(spread, "gram")
     middle = counted.groupBy("item_id").agg(F.percentile_approx("n_docs", 0.5).alias("middle"))
     rare = counted.join(middle, "item_id").where("n_docs <= middle").select("item_id", "gram", "item_at", F.size("words").alias("n"))
-    places = (
+    places = cut_lineage(
         seeds.join(rare, "gram")
         .select("doc_id", "item_id", F.greatest(F.floor((F.col("at") - F.col("item_at")) / F.col("n")), F.lit(0)).alias("block"))
         .distinct()
@@ -163,7 +142,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MI
         .agg(F.collect_list(F.struct("item_id", "block", "words")).alias("places"))
     )
     return (
-        texts.join(places.hint("shuffle_hash"), "doc_id")
+        only_keys(texts, "doc_id", places.select("doc_id"))
+        .join(places, "doc_id")
         .mapInArrow(_aligned(min_score), "doc_id long, item_id long, score double, end_word long")
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("score", F.negative("end_word").alias("end_word"))).alias("best"))

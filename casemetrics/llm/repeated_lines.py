@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemetrics.llm.filters import only_keys
 from casemetrics.llm.hashing import BLANKS, LINE_ENDS, list_column, mix, span_hashes, tokens
 from casemetrics.workspace import cut_lineage
 
@@ -155,10 +156,12 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     Every other document stays as it is and isn't returned. See ``repeated_lines`` for the rules;
     repeated rows come out as often as they came in.
     """
-    found = repeated_lines(docs, min_words)
+    found = cut_lineage(repeated_lines(docs, min_words))
+    texts = docs.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
+    )
     return (
-        docs.where("text is not null")
-        .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-        .join(found.hint("shuffle_hash"), "doc_id")
+        only_keys(texts, "doc_id", found.select("doc_id"))
+        .join(found, "doc_id")
         .mapInArrow(_without_lines, "doc_id long, text string, removed array<int>, first_doc_ids array<long>")
     )
