@@ -14,40 +14,20 @@ def components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame
     """(node, component) for every node of ``edges``; a component is named by its smallest node.
 
     Alternates two steps until nothing changes: each node hands the smallest of its neighbours
-    to its larger neighbours, then to its smaller ones. Edges never outnumber the input, and the
-    number of rounds grows with the logarithm of the component size. Every round is written to
-    the shared checkpoint folder.
+    to its larger neighbours, then to its smaller ones. Every pair gives one pair, so their number
+    never grows, and the number of rounds grows with the logarithm of the component size. Each
+    round is written to the shared checkpoint folder.
     """
-    pairs = edges.select(
-        F.greatest(left, right).alias("hi"), F.least(left, right).alias("lo")
-    ).where("hi > lo")
+    pairs = edges.select(F.greatest(left, right).alias("hi"), F.least(left, right).alias("lo")).where("hi > lo")
     pairs = cut_lineage(pairs.distinct())
-    before = None
-    while True:
-        both = pairs.union(pairs.select(F.col("lo"), F.col("hi"))).toDF("node", "near")
+    state = None
+    while state != (state := pairs.agg(F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()[0]):
+        both = pairs.union(pairs.select("lo", "hi")).toDF("node", "near")
         least = both.groupBy("node").agg(F.min("near").alias("m"))
-        large = (
-            both.join(least, "node")
-            .where("near > node")
-            .select(F.col("near").alias("hi"), F.least("m", "node").alias("lo"))
-            .union(least.where("m < node").select("node", "m"))
-            .distinct()
-        )
-        roots = large.groupBy("hi").agg(F.min("lo").alias("m"))
-        pairs = cut_lineage(
-            large.join(roots, "hi")
-            .select(F.explode(F.array(F.struct("hi", F.col("m").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))).alias("e"))
-            .select("e.hi", "e.lo")
-            .where("hi > lo")
-            .distinct()
-        )
-        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-    return pairs.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(
-        pairs.select("lo", "lo").distinct()
-    )
+        large = both.join(least, "node").where("near > node").select(F.col("near").alias("hi"), F.least("node", "m").alias("lo"))
+        small = large.join(large.groupBy("hi").agg(F.min("lo").alias("m")), "hi")
+        pairs = cut_lineage(small.select(F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo")).alias("hi"), F.col("m").alias("lo")))
+    return pairs.select(F.explode(F.array("hi", "lo")).alias("node"), F.col("lo").alias("component")).distinct()
 
 
 def ranged(df: DataFrame, order_by: list[Column]) -> DataFrame:

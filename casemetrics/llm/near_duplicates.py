@@ -123,24 +123,25 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _block_links(width: int, percent: int):
-    """The similar pairs of a pair of blocks, as few as connect the same documents."""
+    """Links from each document of two blocks to the smallest one that similar pairs lead to."""
 
     def run(table: pa.Table) -> pa.Table:
         ids = table["class"].to_numpy()
         similar = similar_pairs([x for chunk in table["text"].chunks for x in _sets(chunk, width)], percent)
-        one, other = [], []
+        order = np.argsort(ids)
+        ids, similar = ids[order], similar[np.ix_(order, order)]
+        smallest = np.arange(len(ids))
         unseen = np.ones(len(ids), dtype=bool)
         for first in range(len(ids)):
             queue = [first] if unseen[first] else []
             unseen[first] = False
             while queue:
-                at = queue.pop()
-                found = np.flatnonzero(similar[at] & unseen)
+                found = np.flatnonzero(similar[queue.pop()] & unseen)
                 unseen[found] = False
+                smallest[found] = first
                 queue.extend(found)
-                one.append(np.full(len(found), ids[at]))
-                other.append(ids[found])
-        return pa.table({"a": np.concatenate(one), "b": np.concatenate(other)})
+        joined = smallest < np.arange(len(ids))
+        return pa.table({"a": ids[smallest[joined]], "b": ids[joined]})
 
     return run
 
