@@ -15,6 +15,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from casemetrics.plans import feed, jobs, lines, linked, panel, population, snapshot, storage, streams, world
+from casemetrics.sources import case_files
 
 JOB_NAMES = [
     "snapshot_staging_job", "death_report_job", "infection_report_job", "recovery_report_job",
@@ -49,11 +50,17 @@ def main(argv: list[str] | None = None) -> None:
     query.add_argument("name", choices=sorted(analyses()))
     query.add_argument("data_dir", help="folder holding the input tables")
     query.add_argument("output", help="Parquet folder to replace with the result")
+    load = sub.add_parser("load", help="store a published CSV file as one of the tables")
+    load.add_argument("table", choices=sorted(case_files.HEADINGS))
+    load.add_argument("path", help="CSV file or folder")
+    load.add_argument("data_dir", help="folder holding the tables")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"casemetrics-{args.command}").getOrCreate()
     if args.command == "query":
         analyses()[args.name](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+    elif args.command == "load":
+        case_files.load_case_file(spark, args.path, args.table, args.data_dir)
     else:
         getattr(jobs, args.command)(spark, args.data_dir, args.output_dir)
 

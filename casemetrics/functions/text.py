@@ -35,7 +35,11 @@ def parse_long(text: Column | str) -> Column:
 
 @F.pandas_udf(StringType())
 def _casefold(names: pd.Series) -> pd.Series:
-    return names.map(lambda n: None if n is None else n.strip().casefold())
+    return names.map(lambda n: None if n is None else n.strip(" ").casefold())
+
+
+# Keeps Spark from moving the function below a distinct, where it would run on every row.
+_casefold = _casefold.asNondeterministic()
 
 
 def fold_name(name: Column | str) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemetrics.functions import utc_day, utc_midnight_after
-from casemetrics.operators.joins import fits_broadcast
 from casemetrics.workspace import cut_lineage
 
 COUNTY_DAY = ["uid", "report_date"]
@@ -169,8 +168,6 @@ def county_anomalies(
 
     def join_back(left: DataFrame, right: DataFrame) -> DataFrame:
         renamed = right.select(*[F.col(k).alias(f"_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-        if fits_broadcast(renamed):
-            renamed = F.broadcast(renamed)
         cond = [left[k].eqNullSafe(renamed[f"_{k}"]) for k in keys]
         return left.join(renamed, cond).drop(*[f"_{k}" for k in keys])
 

@@ -1,8 +1,7 @@
 """Joins of facts to the population dimension.
 
-The dimension (one row per country or territory) is small, but it is broadcast only after a
-bounded check of its row count; beyond the bound the join falls back to a shuffle join, and
-adaptive execution may still convert it at run time from measured sizes.
+Spark broadcasts the dimension when its measured size is below the session's threshold, at
+planning or at run time, and shuffles both sides otherwise.
 """
 
 from __future__ import annotations
@@ -10,14 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that may be copied to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def prefix_clashes(dim: DataFrame, fact_columns: list[str], keys: list[str], prefix: str = "dim_") -> DataFrame:
     """Rename the dimension's non-key columns that also exist in the fact, so the result is writable."""
@@ -34,19 +25,15 @@ def join_dimension(
     strategy: str = "auto",
     how: str = "inner",
     prefix: str = "dim_",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on ``keys``, keeping one copy of each key column.
 
-    ``strategy``: ``"broadcast"`` broadcasts the dimension when it passes the row-count check
-    and shuffles otherwise; ``"merge"`` asks for a sort-merge join; ``"auto"`` leaves the choice
-    to the optimizer. Dimension columns whose names clash with fact columns get ``prefix``.
+    ``strategy``: ``"merge"`` asks for a sort-merge join; ``"auto"`` leaves the choice to the
+    optimizer. Dimension columns whose names clash with fact columns get ``prefix``.
     Matching is exact: a NULL key or a differently spelled key matches nothing.
     """
     dim = prefix_clashes(dim, fact.columns, keys, prefix)
-    if strategy == "broadcast":
-        dim = F.broadcast(dim) if fits_broadcast(dim, max_broadcast_rows) else dim.hint("merge")
-    elif strategy == "merge":
+    if strategy == "merge":
         dim = dim.hint("merge")
     elif strategy != "auto":
         raise ValueError(f"unknown join strategy: {strategy}")

@@ -99,14 +99,14 @@ def forecast_new_cases(
     date_col: str = "report_date",
     value: str = "new_cases",
     horizon: int = 7,
-    max_daily_growth: float = 0.1,
+    damping: float = 0.6,
 ) -> DataFrame:
     """Forecast daily ``value`` for the ``horizon`` days after each entity's latest date.
 
     The level is the trailing seven-row mean at the latest row; the daily growth factor is the
-    seventh root of that level over the level seven rows earlier, clipped to
-    ``1 ± max_daily_growth`` so a short burst is not compounded into an explosion. The forecast
-    for day ``h`` is ``level * growth ** h`` (never below 0). Without an earlier positive level
+    seventh root of that level over the level seven rows earlier. The trend is damped: each further
+    day takes only ``damping`` times the exponent of the day before, so a short burst is not
+    compounded into an explosion. The forecast is never below 0. Without an earlier positive level
     the forecast is flat (``method = 'flat'``). In back-tests over held-out weeks of the panel
     this beat both a flat last-week forecast and a log-linear trend. Expects one row per
     entity and date.
@@ -121,15 +121,14 @@ def forecast_new_cases(
     lvl, prev = F.col("_last._level"), F.col("_last._prev_level")
     trending = (prev > 0) & (lvl > 0)
     raw_growth = F.pow(lvl / prev, F.lit(1.0 / 7))
-    growth = F.when(
-        trending, F.greatest(F.least(raw_growth, F.lit(1 + max_daily_growth)), F.lit(1 - max_daily_growth))
-    ).otherwise(F.lit(1.0))
+    growth = F.when(trending, raw_growth).otherwise(F.lit(1.0))
+    days_of_growth = damping * (1 - F.pow(F.lit(damping), F.col("horizon"))) / (1 - damping)
     steps = last.withColumn("_growth", growth).withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     return steps.select(
         entity,
         "as_of",
         F.date_add(F.col("as_of"), F.col("horizon")).alias("forecast_date"),
         F.col("horizon").cast("int").alias("horizon"),
-        (F.greatest(lvl, F.lit(0.0)) * F.pow(F.col("_growth"), F.col("horizon"))).alias("forecast_new_cases"),
+        (F.greatest(lvl, F.lit(0.0)) * F.pow(F.col("_growth"), days_of_growth)).alias("forecast_new_cases"),
         F.when(trending, F.lit("trend")).otherwise(F.lit("flat")).alias("method"),
     )

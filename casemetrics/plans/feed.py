@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from casemetrics.functions import ratio
 from casemetrics.operators import aggregates, feed as feed_ops, ranking, windows
 from casemetrics.sources import tables
+from casemetrics.streaming import feed_stream
+from casemetrics.workspace import run_dir
 
 STATE_SUMS = {"total_confirmed": "confirmed", "total_deaths": "deaths"}
 
@@ -77,18 +79,29 @@ def current_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 CURRENT_FEED_SQL = "SELECT DISTINCT * FROM county_reports QUALIFY loaded_at = MAX(loaded_at) OVER (PARTITION BY uid, report_date)"
 
 
-def county_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed merged into one row per county and day, the latest delivery winning."""
-    return current_feed(spark, data_dir)
+def county_feed_upsert(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, delivery: str = "county_reports"
+) -> DataFrame:
+    """Merge the feed into the stored county-day table at ``table_path`` (a new one by default) and
+    return that table: one row per county and day, the latest delivery winning. Running the same
+    ``delivery`` again, also after a stop halfway, leaves the table as one full run does."""
+    table_path = table_path or run_dir(spark, "county_days")
+    return feed_stream.merge_delivery(tables.county_reports(spark, data_dir), table_path, delivery)
 
 
 COUNTY_FEED_UPSERT_SQL = CURRENT_FEED_SQL
 
 
-def county_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feed row with its validation status."""
+def county_feed_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every feed row with its validation status.
+
+    One pass writes two tables under ``output`` (a new folder by default): valid rows go to
+    ``table=clean``, all others to ``table=quarantine``, with their status."""
+    output = output or run_dir(spark, "county_feed_validation")
     checked = feed_ops.validation_status(tables.county_reports(spark, data_dir))
-    return checked.select("uid", "report_date", "loaded_at", "status")
+    table = F.when(F.col("status") == "valid", "clean").otherwise("quarantine")
+    checked.withColumn("table", table).write.mode("overwrite").partitionBy("table").parquet(output)
+    return spark.read.schema(checked.schema).parquet(output).select("uid", "report_date", "loaded_at", "status")
 
 
 COUNTY_FEED_VALIDATION_SQL = """
@@ -178,11 +191,11 @@ FROM d GROUP BY uid, report_date HAVING COUNT(*) >= 2
 """
 
 
-def approx_distinct_counties_by_state(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct counties per state with a HyperLogLog++ sketch (relative standard
-    deviation ``rsd``), merged across partitions so the largest state needs no single task."""
+def approx_distinct_counties_by_state(spark: SparkSession, data_dir: str, log_size: int = 14) -> DataFrame:
+    """Approximate distinct counties per state with a HyperLogLog sketch of ``2 ** log_size``
+    buckets, merged across partitions so the largest state needs no single task."""
     rows = tables.county_reports(spark, data_dir, ["province_state", "uid"])
-    return rows.groupBy("province_state").agg(F.approx_count_distinct("uid", rsd).alias("approx_counties"))
+    return rows.groupBy("province_state").agg(F.hll_sketch_estimate(F.hll_sketch_agg("uid", log_size)).alias("approx_counties"))
 
 
 def county_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,7 +129,7 @@ def sql_report_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     snapshot.register_views(spark, data_dir, ("country_snapshot", "world_days"))
     parquet.write_dataset(spark.sql(snapshot.TOP_CONFIRMED_SPARK_SQL), f"{out}/sql_top10_infection")
     parquet.write_dataset(spark.sql(snapshot.ROLLING_NEW_CASES_SPARK_SQL), f"{out}/sql_rolling_avg")
-    return parquet.write_and_read(spark.sql(snapshot.DEATH_PCT_RANKING_SPARK_SQL), f"{out}/sql_death_percentage")
+    return parquet.write_and_read(snapshot.sql_death_pct_ranking(spark, data_dir), f"{out}/sql_death_percentage")
 
 
 def layout_enrichment_job(
@@ -147,7 +147,7 @@ def layout_enrichment_job(
         hot = rates.filter_above(panel_rows, {"confirmed": min_confirmed, "deaths": min_deaths})
         parquet.write_dataset(hot, f"{out}/threshold_rows")
         lookup = joins.population_lookup(tables.territory_stats(spark, data_dir, ["country", "population"]))
-        enriched = joins.join_dimension(panel_rows, lookup, ["country"], "broadcast")
+        enriched = joins.join_dimension(panel_rows, lookup, ["country"])
         return parquet.write_and_read(enriched.select(*panel_rows.columns, "population"), f"{out}/broadcast_join_output")
     finally:
         panel_rows.unpersist()

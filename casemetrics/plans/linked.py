@@ -62,7 +62,7 @@ def broadcast_population_join(spark: SparkSession, data_dir: str) -> DataFrame:
     bounded size check."""
     panel = tables.country_days(spark, data_dir, ["report_date", "country", "confirmed", "deaths", "recovered"])
     lookup = joins.population_lookup(tables.territory_stats(spark, data_dir, ["country", "population"]))
-    joined = joins.join_dimension(panel, lookup, ["country"], "broadcast")
+    joined = joins.join_dimension(panel, lookup, ["country"])
     return joined.select("report_date", "country", "confirmed", "deaths", "recovered", "population")
 
 
@@ -105,7 +105,7 @@ def normalized_population_join(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = tables.territory_stats(spark, data_dir, ["country", "population"]).filter(F.col("country").isNotNull())
     keyed_dim = dim.select(fold_name("country").alias("_key"), F.col("country").alias("dim_country"), "population")
     name_map = name_keys(panel).join(keyed_dim, "_key").drop("_key")
-    joined = joins.join_dimension(panel, name_map, ["country"], "broadcast")
+    joined = joins.join_dimension(panel, name_map, ["country"])
     return joined.select("report_date", "country", "confirmed", "deaths", "dim_country", "population")
 
 
@@ -120,7 +120,7 @@ def snapshot_population_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest cases per 1,000 people and deaths per 100 cases, snapshot joined to the dimension."""
     snapshot = tables.country_snapshot(spark, data_dir, ["country", "confirmed", "deaths"])
     dim = tables.territory_stats(spark, data_dir, ["country", "population"])
-    joined = joins.join_dimension(snapshot, dim, ["country"], "broadcast")
+    joined = joins.join_dimension(snapshot, dim, ["country"])
     out = rates.with_ratio(joined, "cases_per_1000", "confirmed", "population", 1000, 2)
     out = rates.with_ratio(out, "deaths_per_100_cases", "deaths", "confirmed", 100, 2)
     return out.select("country", "confirmed", "deaths", "population", "cases_per_1000", "deaths_per_100_cases")

@@ -326,6 +326,24 @@ FROM d GROUP BY ALL
 """
 
 
+def region_weekly_death_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per health region and week (from Monday), reported new deaths per 100 reported new cases."""
+    rows = distinct_panel(spark, data_dir, ["report_date", "country", "who_region", "new_cases", "new_deaths"])
+    sums = rows.groupBy("who_region", week_start("report_date").alias("week_start")).agg(
+        F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths")
+    )
+    return sums.withColumn("death_pct", F.round(F.try_divide("new_deaths", "new_cases") * 100, 2))
+
+
+REGION_WEEKLY_DEATH_PCT_SQL = """
+WITH d AS (SELECT DISTINCT report_date, country, who_region, new_cases, new_deaths FROM country_days),
+w AS (SELECT who_region, CAST(report_date - CAST((ISODOW(report_date) - 1) AS INTEGER) AS DATE) AS week_start,
+             CAST(SUM(new_cases) AS BIGINT) AS new_cases, CAST(SUM(new_deaths) AS BIGINT) AS new_deaths
+      FROM d GROUP BY ALL)
+SELECT *, CAST(ROUND(CAST(new_deaths / NULLIF(new_cases, 0) * 100 AS DECIMAL(38,9)), 2) AS DOUBLE) AS death_pct FROM w
+"""
+
+
 def panel_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-country quality summary: repeats, missing days, falling totals, NULL recovered."""
     return panel_quality(tables.country_days(spark, data_dir))

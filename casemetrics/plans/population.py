@@ -90,7 +90,7 @@ def top_infection_rate(spark: SparkSession, data_dir: str, k: int | None = 10) -
         F.col("country").asc_nulls_last(),
         F.col("total_cases").asc_nulls_last(),
     ]
-    ranked = ranking.top_k(per_row, order, k) if k is not None else ranking.number_rows(per_row, order)
+    ranked = ranking.top_k(per_row, order, k) if k is not None else ranking.number_rows_distributed(per_row, order)
     return ranked.select("position", "country", "confirmed_per_1000")
 
 
@@ -115,7 +115,7 @@ def top_deaths_per_capita(spark: SparkSession, data_dir: str, k: int | None = 10
         F.col("total_deaths").asc_nulls_last(),
         F.col("population").asc_nulls_last(),
     ]
-    ranked = ranking.top_k(per_row, order, k) if k is not None else ranking.number_rows(per_row, order)
+    ranked = ranking.top_k(per_row, order, k) if k is not None else ranking.number_rows_distributed(per_row, order)
     return ranked.select("position", "country", "population", "total_deaths", "deaths_per_capita")
 
 

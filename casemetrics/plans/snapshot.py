@@ -26,7 +26,7 @@ FROM country_snapshot
 def sort_by_confirmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot row, numbered in ascending order of confirmed cases (ties by country)."""
     snap = tables.country_snapshot(spark, data_dir)
-    return ranking.number_rows(snap, [F.col("confirmed").asc_nulls_first(), F.col("country").asc_nulls_first()])
+    return ranking.number_rows_distributed(snap, [F.col("confirmed").asc_nulls_first(), F.col("country").asc_nulls_first()])
 
 
 SORT_BY_CONFIRMED_SQL = """
@@ -47,10 +47,8 @@ FROM (SELECT country, confirmed FROM country_snapshot ORDER BY confirmed DESC NU
 """
 
 DEATH_PCT_RANKING_SPARK_SQL = """
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY death_pct DESC NULLS LAST, country) AS BIGINT) AS position,
-       country, confirmed, deaths, death_pct
-FROM (SELECT country, confirmed, deaths, ROUND(try_divide(deaths, confirmed) * 100, 2) AS death_pct
-      FROM country_snapshot)
+SELECT country, confirmed, deaths, ROUND(try_divide(deaths, confirmed) * 100, 2) AS death_pct
+FROM country_snapshot
 """
 
 ROLLING_NEW_CASES_SPARK_SQL = """
@@ -75,7 +73,8 @@ FROM country_snapshot ORDER BY position LIMIT 10
 def sql_death_pct_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All snapshot countries ordered by death percentage, in SQL over a view."""
     register_views(spark, data_dir, ("country_snapshot",))
-    return spark.sql(DEATH_PCT_RANKING_SPARK_SQL)
+    order = [F.col("death_pct").desc_nulls_last(), F.col("country").asc_nulls_first()]
+    return ranking.number_rows_distributed(spark.sql(DEATH_PCT_RANKING_SPARK_SQL), order)
 
 
 SQL_DEATH_PCT_RANKING_SQL = """

@@ -4,11 +4,8 @@ Writers replace only what they are asked to: ``write_dataset`` and ``write_parti
 the target folder's contents, ``refresh_partitions`` replaces only the partition folders present
 in the new data.
 
-Partitioned writes hash the rows by partition value into as many tasks as the session's
-``spark.sql.shuffle.partitions``, so the folders are written in parallel and each value lands
-in one file; ``files_per_value`` spreads each value over several tasks and files when single
-values are large. (Adaptive coalescing is avoided on purpose: it would merge a small input
-into one task that then writes every folder in turn.)
+Partitioned writes bring the rows of each value together, so that there are few files, while
+adaptive execution splits values with more rows than a task should write.
 """
 
 from __future__ import annotations
@@ -35,31 +32,22 @@ def read_dataset(spark: SparkSession, path: str, like: DataFrame | None = None)
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def _write_tasks(spark: SparkSession) -> int:
-    value = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(value) if value and value.isdigit() else spark.sparkContext.defaultParallelism
+def spread_by(df: DataFrame, partition_col: str) -> DataFrame:
+    """Rows of one ``partition_col`` value together, in as many tasks as their size needs."""
+    return df.hint("rebalance", partition_col)
 
 
-def spread_by(df: DataFrame, partition_col: str, files_per_value: int = 1) -> DataFrame:
-    """Hash-partition ``df`` by ``partition_col`` (and a salt when ``files_per_value > 1``)."""
-    tasks = _write_tasks(df.sparkSession)
-    if files_per_value <= 1:
-        return df.repartition(tasks, partition_col)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
-    return df.repartition(tasks, partition_col, salt)
-
-
-def write_partitioned(df: DataFrame, path: str, partition_col: str, files_per_value: int = 1) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     """Write ``df`` with one sub-folder per value of ``partition_col``, replacing the target's
     contents. Read it back with ``read_dataset``, which restores the input's column order."""
-    spread_by(df, partition_col, files_per_value).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    spread_by(df, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
 
 
-def refresh_partitions(df: DataFrame, path: str, partition_col: str, files_per_value: int = 1) -> None:
+def refresh_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace only the partitions of ``path`` whose ``partition_col`` values occur in ``df``;
     every other partition folder is left untouched."""
     (
-        spread_by(df, partition_col, files_per_value)
+        spread_by(df, partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

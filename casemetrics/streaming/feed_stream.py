@@ -1,32 +1,21 @@
 """Structured Streaming over the county feed.
 
-The feed lands as Parquet files; each job reads them as a file stream and keeps a table up to
-date:
-
-* ``upsert_county_days``: the current county-day table (the latest delivery of each county and
-  day wins), partitioned by report_date. Every micro-batch is merged only into the report_date
-  partitions it touches, with dynamic partition overwrite.
-* ``stream_state_totals``: the same merge after dropping rows delivered too late, plus the
-  small state-day totals table with the touched days recomputed.
-* ``stream_county_latest``: each county's newest figures, kept by Spark's streaming aggregation
-  state (one row per county) and written out in full after every micro-batch.
-
-All merges are idempotent (latest delivery wins, exact repeats collapse), so the result does not
-depend on batch sizes or order, and a micro-batch replayed after a restart changes nothing.
-Progress is saved in the checkpoint folder given to each job.
+The feed lands as Parquet files, which each job reads as a file stream. A table is a folder with
+one sub-folder per micro-batch, holding the latest deliveries of that batch; readers merge them
+(the latest delivery wins). Nothing stored before is rewritten, and a micro-batch that is repeated
+after a failure replaces its own folder, so a crash at any point neither loses nor doubles rows.
+Progress is saved in the checkpoint folder given to each job. A long-lived table can be folded
+into fewer files by writing what its reader returns to a new folder.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from casemetrics.operators import feed as feed_ops
-from casemetrics.sources import parquet
-from casemetrics.workspace import cut_lineage, run_dir
 
 
 def feed_source(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
@@ -34,45 +23,25 @@ def feed_source(spark: SparkSession, source: str, schema: StructType, max_files_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
 
-def touched_partitions(spark: SparkSession, table_path: str, schema: StructType, column: str, values) -> DataFrame | None:
-    """The rows of the ``column=value`` partition folders of ``table_path`` that exist, read
-    through one glob so that only those folders are listed; None when none exists yet."""
-    if not values:
-        return None
-    pattern = f"{table_path.rstrip('/')}/{column}={{{','.join(str(v) for v in values)}}}"
-    try:
-        return spark.read.schema(schema).option("basePath", table_path).parquet(pattern)
-    except AnalysisException:
-        return None
-
-
-def merge_county_days(batch: DataFrame, table_path: str, then=None, staging: str | None = None) -> None:
-    """Merge a batch of feed rows into the county-day table at ``table_path``.
-
-    Only the report_date partitions present in the batch are read (the batch's distinct days,
-    a list bounded by the calendar, pick the folders), merged (latest delivery wins) and
-    replaced. The merged rows are first written to ``staging`` (a folder the job owns,
-    replaced on every batch, so scratch space stays at one batch) or, without it, checkpointed
-    to the shared folder; either way the overwrite never reads the folder it replaces. The
-    batch's latest deliveries are kept in memory (spilling to disk) for the duration of the
-    merge, so the batch is scanned once. ``then``, if given, receives the merged rows of the
-    touched days.
-    """
-    spark = batch.sparkSession
-    latest = feed_ops.current_view(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        days = sorted(r[0] for r in latest.select("report_date").distinct().collect())
-        existing = touched_partitions(spark, table_path, batch.schema, "report_date", days)
-        if existing is None:
-            merged = latest
-        else:
-            combined = feed_ops.current_view(existing.select(*batch.columns).unionByName(latest))
-            merged = parquet.write_and_read(combined, staging) if staging else cut_lineage(combined)
-        parquet.refresh_partitions(merged, table_path, "report_date")
-        if then is not None:
-            then(merged)
-    finally:
-        latest.unpersist()
+def store_delivery(rows: DataFrame, table_path: str, delivery: str | int) -> None:
+    """Keep ``rows`` as one delivery of the table; the same delivery again replaces itself."""
+    rows.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/delivery={delivery}")
+
+
+def stored_deliveries(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """The rows of all deliveries of a table, not yet merged."""
+    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
+
+
+def county_days(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """The current county-day table: one row per county and day, the latest delivery of each."""
+    return feed_ops.current_view(stored_deliveries(spark, table_path, schema)).select(*schema.fieldNames())
+
+
+def merge_delivery(rows: DataFrame, table_path: str, delivery: str | int) -> DataFrame:
+    """Merge a delivery into the county-day table at ``table_path`` and return the table."""
+    store_delivery(feed_ops.current_view(rows).select(*rows.columns), table_path, delivery)
+    return county_days(rows.sparkSession, table_path, rows.schema)
 
 
 def _run(query_builder, checkpoint: str, wait: bool, every: str | None):
@@ -88,6 +57,26 @@ def _run(query_builder, checkpoint: str, wait: bool, every: str | None):
     return query
 
 
+def _maintain(
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    table_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int,
+    wait: bool,
+    every: str | None,
+    reduce: Callable[[DataFrame], DataFrame],
+    read: Callable[[], DataFrame],
+):
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        store_delivery(reduce(batch).select(*schema.fieldNames()), table_path, batch_id)
+
+    stream = feed_source(spark, source, schema, max_files_per_trigger)
+    query = _run(stream.writeStream.foreachBatch(apply), checkpoint, wait, every)
+    return read() if wait and every is None else query
+
+
 def upsert_county_days(
     spark: SparkSession,
     source: str,
@@ -100,19 +89,12 @@ def upsert_county_days(
 ):
     """Keep the current county-day table at ``table_path`` up to date from the feed files under
     ``source``. By default it processes what is available, then stops (``availableNow``) and,
-    with ``wait``, returns the table as read back; with ``every`` it keeps running on a
-    processing-time trigger and returns the running query."""
-
-    staging = run_dir(spark, "county_day_merge")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_county_days(batch, table_path, staging=staging)
-
-    stream = feed_source(spark, source, schema, max_files_per_trigger)
-    query = _run(stream.writeStream.foreachBatch(apply), checkpoint, wait, every)
-    if not wait or every is not None:
-        return query
-    return parquet.read_dataset(spark, table_path).select(*schema.fieldNames())
+    with ``wait``, returns the table; with ``every`` it keeps running on a processing-time trigger
+    and returns the running query. ``county_days`` reads the table at any time."""
+    return _maintain(
+        spark, source, schema, table_path, checkpoint, max_files_per_trigger, wait, every,
+        feed_ops.current_view, lambda: county_days(spark, table_path, schema),
+    )
 
 
 def stream_state_totals(
@@ -128,35 +110,16 @@ def stream_state_totals(
 ):
     """State-day totals from the feed, ignoring deliveries more than ``max_days_late`` days late.
 
-    Keeps the filtered current county-day table under ``table_path/county_days`` (partitioned
-    by day; each batch replaces only the days it touches) and the state-day totals under
-    ``table_path/state_days``. The totals hold one row per state and day, a table bounded by
-    the calendar, so each batch rewrites it whole with the touched days replaced.
+    The table holds the counted county-days; the totals are summed from them when read, so they
+    always agree with it.
     """
-    county_path = f"{table_path.rstrip('/')}/county_days"
-    totals_path = f"{table_path.rstrip('/')}/state_days"
-    staging = run_dir(spark, "state_totals_merge")
-
-    def write_totals(merged: DataFrame) -> None:
-        fresh = feed_ops.state_daily_totals(merged)
-        try:
-            old = spark.read.parquet(totals_path).select(*fresh.columns)
-        except AnalysisException:
-            old = None
-        if old is not None:
-            kept = old.join(fresh.select("report_date").distinct(), "report_date", "left_anti")
-            fresh = kept.unionByName(fresh)
-        parquet.write_dataset(parquet.write_and_read(fresh, f"{staging}/state_days"), totals_path)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        counted = feed_ops.with_lateness_limit(batch, max_days_late)
-        merge_county_days(counted, county_path, write_totals, f"{staging}/county_days")
-
-    stream = feed_source(spark, source, schema, max_files_per_trigger)
-    query = _run(stream.writeStream.foreachBatch(apply), checkpoint, wait, every)
-    if not wait or every is not None:
-        return query
-    return parquet.read_dataset(spark, totals_path).select("province_state", "report_date", "confirmed", "deaths", "counties")
+    return _maintain(
+        spark, source, schema, table_path, checkpoint, max_files_per_trigger, wait, every,
+        lambda batch: feed_ops.current_view(feed_ops.with_lateness_limit(batch, max_days_late)),
+        lambda: feed_ops.state_daily_totals(county_days(spark, table_path, schema)).select(
+            "province_state", "report_date", "confirmed", "deaths", "counties"
+        ),
+    )
 
 
 def stream_county_latest(
@@ -169,17 +132,10 @@ def stream_county_latest(
     wait: bool = True,
     every: str | None = None,
 ):
-    """Each county's newest figures (greatest report_date, then latest delivery) maintained by a
-    streaming aggregation whose state holds one row per county; after every micro-batch the full
-    state replaces the table at ``table_path``."""
-    stream = feed_source(spark, source, schema, max_files_per_trigger)
-    row = F.struct(*[F.col(c) for c in schema.fieldNames()])
-    latest = stream.groupBy("uid").agg(F.max_by(row, F.struct("report_date", "loaded_at")).alias("_row")).select("_row.*")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
-
-    query = _run(latest.writeStream.outputMode("complete").foreachBatch(apply), checkpoint, wait, every)
-    if not wait or every is not None:
-        return query
-    return parquet.read_dataset(spark, table_path).select(*schema.fieldNames())
+    """Each county's newest figures: greatest report_date, then latest delivery. A micro-batch adds
+    one row per county that it mentions."""
+    return _maintain(
+        spark, source, schema, table_path, checkpoint, max_files_per_trigger, wait, every,
+        feed_ops.county_latest,
+        lambda: feed_ops.county_latest(stored_deliveries(spark, table_path, schema)).select(*schema.fieldNames()),
+    )

@@ -145,8 +145,8 @@ def test_forecast_growth_matches_plain_python(spark):
     df = spark.createDataFrame(rows, "country string, report_date date, new_cases long")
     fc = forecast_new_cases(df).orderBy("horizon").toPandas()
     level = pd.Series(values, dtype=float).rolling(7, min_periods=1).mean()
-    growth = min(max((level.iloc[-1] / level.iloc[-8]) ** (1 / 7), 0.9), 1.1)
-    expected = [level.iloc[-1] * growth ** h for h in range(1, 8)]
+    growth = (level.iloc[-1] / level.iloc[-8]) ** (1 / 7)
+    expected = [level.iloc[-1] * growth ** sum(0.6 ** i for i in range(1, h + 1)) for h in range(1, 8)]
     assert fc.forecast_new_cases.tolist() == pytest.approx(expected, rel=1e-9)
     assert set(fc.method) == {"trend"}
 

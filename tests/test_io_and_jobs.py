@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from casemetrics import cli
 from casemetrics.plans import feed, jobs, lines, linked, panel, population, snapshot, storage, world
 from casemetrics.sources import csv_files, parquet
 from tests.conftest import assert_same_rows, data_root, duck, plan_text, spark_rows
@@ -180,4 +181,40 @@ def test_no_python_in_the_hot_path(spark):
 
 def test_case_folding_runs_only_on_distinct_names(spark):
     text = plan_text(linked.normalized_population_join(spark, sf()))
-    assert "ArrowEvalPython" in text and "BatchEvalPython" not in text
+    tree = text[: text.index("(1)", text.index("(1)") + 3)]
+    python, scan = tree.index("ArrowEvalPython"), tree.rindex("Scan parquet")
+    assert "HashAggregate" in tree[python:scan] and "BatchEvalPython" not in text
+
+
+def test_a_loaded_csv_file_feeds_the_analyses(spark, scratch):
+    """The file is made up for the test: odd cells, an unknown column, a name with a comma."""
+    path = f"{scratch}/panel.csv"
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("Date,Country/Region,Confirmed,Deaths,Recovered,Active,New cases,New deaths,New recovered,WHO Region\n")
+        out.write('2021-01-01,"Land, New ",200,3,,n/a,5,1,9,\n2021-01-02,É,9000000000,1,1,1,-4,0,,"R ""1"""\n')
+    for _ in range(2):
+        cli.main(["load", "country_days", path, f"{scratch}/tables"])
+    rows = [tuple(r)[1:] for r in spark.read.parquet(f"{scratch}/tables/country_days.parquet").orderBy("report_date").collect()]
+    assert rows == [("Land, New ", 200, 3, None, None, 5, 1, None), ("É", 9_000_000_000, 1, 1, 1, -4, 0, 'R "1"')]
+    assert panel.daily_death_pct(spark, f"{scratch}/tables").count() == 2
+    with pytest.raises(ValueError, match="No. of countries"):
+        cli.main(["load", "world_days", path, f"{scratch}/tables"])
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(400_000).select(F.lit("2021-01-01").alias("day"), F.uuid().alias("text"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        parquet.write_partitioned(rows, f"{scratch}/days", "day")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len([f for f in os.listdir(f"{scratch}/days/day=2021-01-01") if f.endswith(".parquet")]) > 1
+
+
+def test_validation_writes_clean_and_quarantined_rows_once(spark, scratch):
+    statuses = feed.county_feed_validation(spark, odd_dir(), f"{scratch}/checked")
+    written = spark.read.parquet(f"{scratch}/checked")
+    assert written.count() == statuses.count() == spark.read.parquet(f"{odd_dir()}/county_reports.parquet").count()
+    assert {(r.table, r.ok) for r in written.select("table", (F.col("status") == "valid").alias("ok")).distinct().collect()} == {
+        ("clean", True), ("quarantine", False),
+    }

@@ -119,7 +119,7 @@ def test_previous_row_change_and_repeated_rows(spark):
 def test_exact_name_join_drops_mismatches_and_null_keys(spark):
     fact = spark.createDataFrame([("US", 1), ("Brunei", 2), (None, 3)], "country string, v long")
     dim = spark.createDataFrame([("USA", 10), ("Brunei ", 20), (None, 30)], "country string, population long")
-    assert joins.join_dimension(fact, dim, ["country"], "broadcast").count() == 0
+    assert joins.join_dimension(fact, dim, ["country"]).count() == 0
 
 
 def test_clashing_dimension_columns_get_a_prefix_and_stay_writable(spark, scratch):
@@ -130,14 +130,16 @@ def test_clashing_dimension_columns_get_a_prefix_and_stay_writable(spark, scratc
     out.write.mode("overwrite").parquet(f"{scratch}/joined")
 
 
-def test_broadcast_falls_back_beyond_the_row_bound(spark):
+def test_join_follows_the_measured_size(spark):
     fact = spark.range(100).withColumn("k", F.col("id") % 10)
     dim = spark.range(10).withColumnRenamed("id", "k")
-    small = joins.join_dimension(fact, dim, ["k"], "broadcast", max_broadcast_rows=100)
-    big = joins.join_dimension(fact, dim, ["k"], "broadcast", max_broadcast_rows=5)
-    assert "BroadcastHashJoin" in plan_text(small)
-    assert "SortMergeJoin" in plan_text(big)
-    assert small.count() == big.count() == 100
+    assert "BroadcastHashJoin" in plan_text(joins.join_dimension(fact, dim, ["k"]))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" in plan_text(joins.join_dimension(fact, dim, ["k"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_region_mean_is_unweighted_and_keeps_the_null_group(spark):

@@ -13,6 +13,7 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from casemetrics.operators import feed as feed_ops
 from casemetrics.streaming import feed_stream
@@ -104,10 +105,48 @@ def test_upsert_resumes_after_a_stop_without_loss_or_repeats(spark, feed_pdf):
 def test_reapplying_a_delivery_changes_nothing(spark, feed_pdf, scratch):
     table = os.path.join(scratch, "table")
     feed = spark.createDataFrame(feed_pdf)
-    feed_stream.merge_county_days(feed, table)
-    first = spark_rows(spark.read.parquet(table).select(*feed.columns))
-    feed_stream.merge_county_days(feed.limit(10), table)
-    assert_same_rows(spark_rows(spark.read.parquet(table).select(*feed.columns)), first)
+    first = spark_rows(feed_stream.merge_delivery(feed, table, "a"))
+    assert_same_rows(spark_rows(feed_stream.merge_delivery(feed, table, "a")), first)
+    assert_same_rows(spark_rows(feed_stream.merge_delivery(feed.limit(10), table, "b")), first)
+
+
+def test_deliveries_in_any_order_give_the_same_table(spark, feed_pdf, scratch):
+    feed = spark.createDataFrame(feed_pdf)
+    early, late = feed.where("loaded_at < '2021-01-08'"), feed.where("loaded_at >= '2021-01-08'")
+    tables = []
+    for name, parts in (("x", [early, late]), ("y", [late, early])):
+        for number, part in enumerate(parts):
+            table = feed_stream.merge_delivery(part, f"{scratch}/{name}", number)
+        tables.append(spark_rows(table))
+    assert_same_rows(*tables)
+    assert_same_rows(tables[0], spark_rows(feed_ops.current_view(feed).select(*feed.columns)))
+
+
+@pytest.mark.parametrize("job", ["upsert_county_days", "stream_state_totals", "stream_county_latest"])
+def test_failed_writes_lose_nothing_after_a_restart(spark, feed_pdf, monkeypatch, job):
+    landing, table, checkpoint = new_dirs()
+    land(feed_pdf, landing)
+    schema = batch_feed(spark, landing).schema
+    run = getattr(feed_stream, job)
+    whole = run(spark, landing, schema, f"{table}-whole", f"{checkpoint}-whole", max_files_per_trigger=5)
+    store, calls = feed_stream.store_delivery, []
+
+    def failing(rows, path, delivery):
+        calls.append(delivery)
+        if calls.count(delivery) == 1:  # the first try stores a part of the rows, then breaks off
+            store(rows.limit(1), path, delivery)
+            raise OSError("made-up failure")
+        store(rows, path, delivery)
+
+    monkeypatch.setattr(feed_stream, "store_delivery", failing)
+    for _ in range(20):
+        try:
+            got = run(spark, landing, schema, table, checkpoint, max_files_per_trigger=5)
+            break
+        except StreamingQueryException:
+            continue
+    assert len(set(calls)) >= 3 and len(calls) == 2 * len(set(calls))
+    assert_same_rows(spark_rows(got), spark_rows(whole))
 
 
 @pytest.mark.parametrize("files_per_batch", [1, 100])
@@ -146,6 +185,6 @@ def test_continuous_trigger_keeps_the_table_current(spark, feed_pdf):
         query.processAllAvailable()
     finally:
         query.stop()
-    got = spark.read.parquet(table).select(*schema.fieldNames())
+    got = feed_stream.county_days(spark, table, schema)
     expected = feed_ops.current_view(batch_feed(spark, landing)).select(*schema.fieldNames())
     assert_same_rows(spark_rows(got), spark_rows(expected), got.columns)
