@@ -14,8 +14,8 @@ def components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame
     """(node, component) for every node of ``edges``; a component is named by its smallest node.
 
     Alternates two steps until nothing changes: each node hands the smallest of its neighbours
-    to its larger neighbours, then to its smaller ones. Every pair gives one pair, so their number
-    never grows, and the number of rounds grows with the logarithm of the component size. Each
+    to its larger neighbours, then to its smaller ones. Every pair gives one pair at most, so their
+    number never grows, and the number of rounds grows with the logarithm of the component size. Each
     round is written to the shared checkpoint folder.
     """
     pairs = edges.select(F.greatest(left, right).alias("hi"), F.least(left, right).alias("lo")).where("hi > lo")
@@ -26,7 +26,8 @@ def components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame
         least = both.groupBy("node").agg(F.min("near").alias("m"))
         large = both.join(least, "node").where("near > node").select(F.col("near").alias("hi"), F.least("node", "m").alias("lo"))
         small = large.join(large.groupBy("hi").agg(F.min("lo").alias("m")), "hi")
-        pairs = cut_lineage(small.select(F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo")).alias("hi"), F.col("m").alias("lo")))
+        moved = F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo"))
+        pairs = cut_lineage(small.select(moved.alias("hi"), F.col("m").alias("lo")).distinct())
     return pairs.select(F.explode(F.array("hi", "lo")).alias("node"), F.col("lo").alias("component")).distinct()
 
 
