@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casemetrics.functions import ratio
+from casemetrics.functions import ratio, utc_day
 from casemetrics.operators import aggregates, feed as feed_ops, ranking, windows
 from casemetrics.sources import tables
 from casemetrics.streaming import feed_stream
@@ -375,3 +375,58 @@ SELECT l.uid, l.as_of, l.confirmed, w.confirmed AS confirmed_last_week, l.confir
          AS week_pct_increase
 FROM l LEFT JOIN c w ON w.uid = l.uid AND w.report_date = l.as_of - INTERVAL 7 DAY
 """
+
+
+def state_total_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State totals per report date as they were known after each day of deliveries.
+
+    A delivery counts from its own UTC day until the day on which a later one for the same county
+    and date takes its place. Both days change the state's figures; adding up the changes gives
+    every earlier view without building any of them. There is a row for each day with a change.
+    """
+    rows = tables.county_reports(spark, data_dir, ["uid", "province_state", "report_date", "confirmed", "deaths", "loaded_at"])
+    deliveries = Window.partitionBy("uid", "report_date").orderBy("loaded_at")
+    day = utc_day("loaded_at")
+    held = rows.select(
+        "province_state", "report_date", "confirmed", "deaths", day.alias("since"), F.lead(day).over(deliveries).alias("until")
+    ).where("until is null or until > since")
+    change = F.explode(
+        F.array_compact(
+            F.array(
+                F.struct(F.col("since").alias("known_on"), F.lit(1).alias("sign")),
+                F.when(F.col("until").isNotNull(), F.struct(F.col("until").alias("known_on"), F.lit(-1).alias("sign"))),
+            )
+        )
+    )
+    changes = held.select("province_state", "report_date", "confirmed", "deaths", change.alias("change")).select(
+        "province_state", "report_date", "confirmed", "deaths", "change.*"
+    )
+    sign = F.col("sign")
+    daily = changes.groupBy("province_state", "report_date", "known_on").agg(
+        F.sum(sign).alias("counties"),
+        *[F.coalesce(F.sum(sign * F.col(c)), F.lit(0)).alias(c) for c in ("confirmed", "deaths")],
+        *[F.coalesce(F.sum(F.when(F.col(c).isNotNull(), sign)), F.lit(0)).alias(f"{c}_known") for c in ("confirmed", "deaths")],
+    )
+    so_far = Window.partitionBy("province_state", "report_date").orderBy("known_on")
+    return daily.select(
+        "province_state",
+        "report_date",
+        "known_on",
+        F.sum("counties").over(so_far).alias("counties"),
+        *[F.when(F.sum(f"{c}_known").over(so_far) > 0, F.sum(c).over(so_far)).alias(c) for c in ("confirmed", "deaths")],
+    )
+
+
+STATE_TOTAL_VINTAGES_SQL = """
+WITH d AS (SELECT DISTINCT uid, province_state, report_date, confirmed, deaths, loaded_at, CAST(loaded_at AS DATE) AS since
+           FROM county_reports
+           QUALIFY loaded_at = MAX(loaded_at) OVER (PARTITION BY uid, report_date, CAST(loaded_at AS DATE))),
+v AS (SELECT *, LEAD(since) OVER (PARTITION BY uid, report_date ORDER BY since) AS until FROM d),
+e AS (SELECT province_state, report_date, since AS known_on FROM v
+      UNION SELECT province_state, report_date, until FROM v WHERE until IS NOT NULL)
+SELECT e.province_state, e.report_date, e.known_on, CAST(COUNT(v.uid) AS BIGINT) AS counties,
+       CAST(SUM(v.confirmed) AS BIGINT) AS confirmed, CAST(SUM(v.deaths) AS BIGINT) AS deaths
+FROM e LEFT JOIN v ON v.province_state = e.province_state AND v.report_date = e.report_date
+                  AND v.since <= e.known_on AND (v.until IS NULL OR v.until > e.known_on)
+GROUP BY e.province_state, e.report_date, e.known_on
+"""

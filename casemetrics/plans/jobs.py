@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemetrics.operators import aggregates, joins, rates, ranking
-from casemetrics.plans import lines, linked, panel, population, snapshot, world
+from casemetrics.plans import countries, lines, linked, panel, population, snapshot, world
 from casemetrics.sources import export_lines, parquet, tables
 from casemetrics.workspace import run_dir
 
@@ -153,6 +153,18 @@ def layout_enrichment_job(
         panel_rows.unpersist()
 
 
+def country_dimension_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the country dimension, one row per panel country."""
+    out = _out(spark, output_dir, "country_dimension_job")
+    return parquet.write_and_read(countries.country_dimension(spark, data_dir), f"{out}/country_dimension")
+
+
+def country_indicators_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the daily indicators per country, without missing days."""
+    out = _out(spark, output_dir, "country_indicators_job")
+    return parquet.write_and_read(countries.country_indicators(spark, data_dir), f"{out}/country_indicators")
+
+
 STAGED_SNAPSHOT_SQL = f"""
 SELECT CAST(regexp_extract(file_name, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS DATE) AS export_date, country,
        COALESCE(confirmed, 0) AS confirmed, COALESCE(deaths, 0) AS deaths, COALESCE(recovered, 0) AS recovered,

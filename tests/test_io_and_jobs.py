@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,31 +108,58 @@ def test_snapshot_staging_job_matches_its_sql(spark, scratch):
 
 
 JOB_OUTPUTS = {
-    "death_report_job": (jobs.death_report_job, linked.continent_death_pct,
-                         ["daily_death_percentage", "global_death_percentage", "continent_death_percentage", "top10_deaths_per_capita"]),
-    "infection_report_job": (jobs.infection_report_job, population.region_infection_ranking,
-                             ["confirmed_per_1000", "active_per_1000", "top10_infection_rate", "who_region_ranking"]),
-    "recovery_report_job": (jobs.recovery_report_job, panel.peak_recovery_day,
-                            ["recovery_percentage", "rolling_recovery_average", "fastest_recovery_growth", "peak_recovery_day"]),
-    "global_trend_job": (jobs.global_trend_job, world.monthly_death_growth,
-                         ["global_avg_new_cases", "spike_days", "peak_global_death", "monthly_death_growth"]),
-    "state_drilldown_job": (jobs.state_drilldown_job, feed.state_totals,
-                            ["state_level_aggregation", "top10_affected_states", "state_data_skew", "state_skew_ratio"]),
-    "text_death_pct_job": (jobs.text_death_pct_job, lines.text_death_pct, ["rdd_death_percentage"]),
-    "sql_report_job": (jobs.sql_report_job, snapshot.sql_death_pct_ranking,
-                       ["sql_top10_infection", "sql_death_percentage", "sql_rolling_avg"]),
+    jobs.death_report_job: {
+        "daily_death_percentage": panel.daily_death_pct,
+        "global_death_percentage": panel.global_death_pct,
+        "top10_deaths_per_capita": partial(population.top_deaths_per_capita, k=None),
+        "continent_death_percentage": linked.continent_death_pct,
+    },
+    jobs.infection_report_job: {
+        "confirmed_per_1000": population.confirmed_per_1000,
+        "active_per_1000": population.active_per_1000,
+        "top10_infection_rate": partial(population.top_infection_rate, k=None),
+        "who_region_ranking": population.region_infection_ranking,
+    },
+    jobs.recovery_report_job: {
+        "recovery_percentage": panel.daily_recovery_pct,
+        "rolling_recovery_average": panel.rolling_recovery_avg,
+        "fastest_recovery_growth": panel.recovery_growth,
+        "peak_recovery_day": panel.peak_recovery_day,
+    },
+    jobs.global_trend_job: {
+        "global_avg_new_cases": world.avg_new_cases,
+        "spike_days": world.spike_days,
+        "peak_global_death": world.peak_death_date,
+        "monthly_death_growth": world.monthly_death_growth,
+    },
+    jobs.state_drilldown_job: {
+        "state_level_aggregation": feed.state_totals,
+        "top10_affected_states": feed.state_totals,
+        "state_data_skew": feed.key_frequency,
+        "state_skew_ratio": feed.skew_ratio,
+    },
+    jobs.text_death_pct_job: {"rdd_death_percentage": lines.text_death_pct},
+    jobs.sql_report_job: {
+        "sql_top10_infection": snapshot.sql_top_confirmed,
+        "sql_rolling_avg": snapshot.sql_rolling_new_cases,
+        "sql_death_percentage": snapshot.sql_death_pct_ranking,
+    },
 }
 
 
-@pytest.mark.parametrize("name", sorted(JOB_OUTPUTS))
-def test_report_jobs_write_every_dataset(spark, scratch, name):
-    job, query, datasets = JOB_OUTPUTS[name]
+@pytest.mark.parametrize("job", JOB_OUTPUTS, ids=lambda job: job.__name__)
+def test_report_jobs_write_every_dataset(spark, scratch, job):
+    """Each dataset holds what its analysis gives, as far as both have the columns."""
     got = job(spark, odd_dir(), scratch)
-    for dataset in datasets:
-        assert os.path.isdir(os.path.join(scratch, dataset)), dataset
-    expected = query(spark, odd_dir())
-    assert got.columns == expected.columns
-    assert_same_rows(spark_rows(got), spark_rows(expected), got.columns)
+    datasets = JOB_OUTPUTS[job]
+    for name, query in datasets.items():
+        written, expected = spark.read.parquet(os.path.join(scratch, name)), query(spark, odd_dir())
+        shared = [c for c in expected.columns if c in written.columns]
+        assert len(shared) >= min(len(written.columns), len(expected.columns)) - 1, name
+        assert_same_rows(spark_rows(written.select(shared)), spark_rows(expected.select(shared)), shared)
+    main = list(datasets.values())[0 if job is jobs.state_drilldown_job else -1](spark, odd_dir())
+    assert got.columns == main.columns
+    assert_same_rows(spark_rows(got), spark_rows(main), got.columns)
 
 
 def test_full_rankings_in_jobs_keep_every_row(spark, scratch):
