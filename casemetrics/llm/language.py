@@ -142,7 +142,7 @@ def fit_language_model(labelled: DataFrame, pieces: np.ndarray, sample: int = SA
     """Fit one piece model per language on ``labelled`` (doc_id, text, lang).
 
     Each language is fitted in a task of its own, on the ``sample`` documents whose ids hash
-    lowest. Rows without text or language are left out; at least one language must remain.
+    lowest. Rows without text or language are left out; a model without any language knows none.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
@@ -160,7 +160,7 @@ def fit_language_model(labelled: DataFrame, pieces: np.ndarray, sample: int = SA
 
     rows = texts.groupBy("_lang").applyInArrow(fit, "lang string, p binary").orderBy("lang").collect()
     if not rows:
-        raise ValueError("no labelled text to learn languages from")
+        return Model([], pieces, np.empty((len(pieces), 0)))
     return Model([r.lang for r in rows], pieces, np.stack([np.frombuffer(r.p) for r in rows], axis=1))
 
 
@@ -169,8 +169,11 @@ def identify_language(docs: DataFrame, model: Model) -> DataFrame:
 
     ``score`` is the model's probability of the language given the text, all languages being as
     likely beforehand. A null text or one without a letter gets ``und`` and 0. Ties go to the
-    language that sorts first. Repeated rows come out as often as they came in.
+    language that sorts first. Repeated rows come out as often as they came in. A model that has
+    learned no language gives ``und`` for all.
     """
+    if not model.languages:
+        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.keys, model.p))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

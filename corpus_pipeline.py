@@ -26,7 +26,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles."""
+    """One document of each group that shares 80 % of its five-word shingles; its repeated rows stay."""
     copies = near_duplicates.near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti")
 
@@ -39,20 +39,30 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """As many copies of each document as its source's share of the words asks for."""
+    """As many copies of each document as its source's share of the words asks for.
+
+    Rows with the same id, or without one, count as one document each time and get equally many copies.
+    """
     mixed = mixing.mix_sources(docs, F.regexp_count("text", F.lit(WORD)))
-    copies = mixed.groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    copies = mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
     return (
-        docs.join(copies, "doc_id")
+        docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(*docs.columns)
     )
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All rows with their shard and place there; copies of a text share a shard."""
-    placed = sharding.shard_documents(docs, SHARDS).select("doc_id", "shard", "slot")
-    return docs.dropDuplicates(["doc_id"]).join(placed, "doc_id")
+    """All rows with their shard and place there; copies of a text share a shard.
+
+    Columns of ``docs`` named shard or slot are replaced.
+    """
+    code = F.crc32(F.coalesce("text", F.lit("")))
+    placed = sharding.shard_documents(docs, SHARDS).select(F.col("doc_id").alias("_id"), F.col("text_crc32").alias("_code"), "shard", "slot")
+    kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    texts = docs.select(*kept, code.alias("_text")).dropDuplicates(["doc_id", "_text"])
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_code"))
+    return texts.join(placed, same).select(*kept, "shard", "slot")
 
 
 STAGES = [
