@@ -88,7 +88,7 @@ def _verdict(tag: str, attributes: str, inherited: int, in_main: bool) -> int:
 def read_page(html: str, templates: frozenset[int] = frozenset()) -> tuple[list[str], list[int]]:
     """The text blocks of a page, and the hashes of its container subtrees outside the article.
 
-    Subtrees whose hash is in ``templates`` are left out of the text.
+    Subtrees whose hash is in ``templates`` are left out of the text, except for an article in them.
     """
     blocks: list[tuple[bool, str]] = []
     hashes: list[int] = []
@@ -113,7 +113,7 @@ def read_page(html: str, templates: frozenset[int] = frozenset()) -> tuple[list[
             code = int.from_bytes(blake2b("\0".join([tag, *content]).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
             hashes.append(code)
             if code in templates:
-                del blocks[before:]
+                blocks[before:] = [block for block in blocks[before:] if block[0]]
             content = [str(code)]
         stack[-1][3].extend(content)
 

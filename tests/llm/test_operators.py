@@ -237,6 +237,13 @@ def test_main_text(spark):
     assert all(found[i] == f"page {i}\n\nsame line" for i in range(10, 16))
 
 
+def test_articles_stay_in_a_wrapper_all_pages_share(spark):
+    wrappers = ["<div>shop{}</div>", "<section><div>{}</div></section>", "<table><tr><td>{}</table>"]
+    rows = [(6 * k + i, f"http://{k}.org/", wrapper.format(f"<article><p>page {i}</article>")) for k, wrapper in enumerate(wrappers) for i in range(6)]
+    found = main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"page {i % 6}" for i in range(18)}
+
+
 def test_mix_meets_targets(spark):
     pick = random.Random(8)
     rows = [(i, "w " * pick.randint(0, 400), None, pick.choice(["a", "b", "c", "d", None])) for i in range(600)] + [(700, None, None, "a"), (701, "w " * 3, None, "tiny")]
