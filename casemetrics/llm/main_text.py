@@ -1,17 +1,19 @@
 """Main text of web pages.
 
 What a site repeats on its pages is found by hashing element subtrees and counting them per
-host; subtrees that stand on many pages of a host are deleted. Elements whose tag, role or class
-says that they aren't part of the article go as well, as a menu or advert may stand on one page
-only. Prose is never deleted for being repeated: articles share sentences, too.
+host; subtrees that stand on many pages of a host, for its size, are deleted. Elements whose tag,
+role or class says that they aren't part of the article go as well, as a menu or advert may stand on
+one page only. What holds most of a page's text is the page's own, however often the page is served.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from hashlib import blake2b
 from html import unescape
+from itertools import accumulate
+from types import MappingProxyType
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +24,8 @@ from casemetrics.workspace import cut_lineage
 
 #: Different pages of a host on which a subtree must stand to count as the site's template.
 TEMPLATE_PAGES = 5
+#: Share of a host's different pages on which it must stand as well; one of many menus may be on 1 % of them.
+TEMPLATE_SHARE = 0.005
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -85,13 +89,38 @@ def _verdict(tag: str, attributes: str, inherited: int, in_main: bool) -> int:
     return _LAYOUT_DROP if words & _LAYOUT else inherited
 
 
-def read_page(html: str, templates: frozenset[int] = frozenset()) -> tuple[list[str], list[int]]:
+def _without_templates(blocks: list[str], repeated: list[tuple[int, int, int]]) -> list[str]:
+    """``blocks`` without the ``repeated`` stretches (first block, end, pages that have it).
+
+    A stretch with more than half of the text stays, and of its parts those that stand on no more
+    pages than it does: they are repeated only because the whole is.
+    """
+    sizes = [0, *accumulate(map(len, blocks))]
+    kept: list[str] = []
+    done = 0
+    own = [(len(blocks), 0)]  # the stretches around this one that stay: end, pages
+    for low, high, pages in sorted(repeated, key=lambda r: (r[0], -r[1], r[2])):
+        while len(own) > 1 and own[-1][0] <= low:
+            own.pop()
+        if low < done or pages <= own[-1][1]:
+            continue
+        if 2 * (sizes[high] - sizes[low]) > sizes[-1]:
+            own.append((high, pages))
+        else:
+            kept += blocks[done:low]
+            done = high
+    return kept + blocks[done:]
+
+
+def read_page(html: str, templates: Mapping[int, int] = MappingProxyType({})) -> tuple[list[str], list[int]]:
     """The text blocks of a page, and the hashes of its container subtrees outside the article.
 
-    Subtrees whose hash is in ``templates`` are left out of the text, except for an article in them.
+    On a page without an article, subtrees whose hash is in ``templates``, with the number of pages
+    that have it, are left out of the text unless they hold most of it.
     """
     blocks: list[tuple[bool, str]] = []
     hashes: list[int] = []
+    repeated: list[tuple[int, int, int]] = []
     line: list[str] = []
     # Open elements: tag, verdict, in article, content for the hash, blocks before it.
     stack: list[tuple[str, int, bool, list[str], int]] = [("", _KEEP, False, [], 0)]
@@ -113,7 +142,7 @@ def read_page(html: str, templates: frozenset[int] = frozenset()) -> tuple[list[
             code = int.from_bytes(blake2b("\0".join([tag, *content]).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
             hashes.append(code)
             if code in templates:
-                blocks[before:] = [block for block in blocks[before:] if block[0]]
+                repeated.append((before, len(blocks), templates[code]))
             content = [str(code)]
         stack[-1][3].extend(content)
 
@@ -157,8 +186,9 @@ def read_page(html: str, templates: frozenset[int] = frozenset()) -> tuple[list[
     while len(stack) > 1:
         close()
     flush()
-    has_main = any(in_main for in_main, _ in blocks)
-    return [text for in_main, text in blocks if in_main or not has_main], hashes
+    if any(in_main for in_main, _ in blocks):
+        return [text for in_main, text in blocks if in_main], hashes
+    return _without_templates([text for _, text in blocks], repeated), hashes
 
 
 def _subtree_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +203,7 @@ def _subtree_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [
-            "\n\n".join(read_page(html or "", frozenset(templates or ()))[0])
+            "\n\n".join(read_page(html or "", {t["subtree"]: t["n"] for t in templates or ()})[0])
             for html, templates in zip(batch.column("html").to_pylist(), batch.column("templates").to_pylist())
         ]
         yield pa.RecordBatch.from_arrays(
@@ -181,30 +211,36 @@ def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
     ``text`` has the blocks of the article in page order, two line ends between them, each with
     its character references decoded and its white space folded; it is empty where nothing is
-    left, and for null html. A container outside the article that stands on at least
-    ``template_pages`` different pages of a host is the site's, not the page's. Pages without a
-    host are one site. Repeated rows come out as often as they came in.
+    left, and for null html. On pages without an article, a container that stands on at least
+    ``template_pages`` different pages of a host and ``template_share`` of all its pages is the
+    site's, not the page's, unless it holds more than half of the page's text. Pages without a host
+    are one site. Repeated rows come out as often as they came in.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     subtrees = (
         pages.where("html is not null")
         .select("page_id", host_of("url").alias("host"), F.xxhash64("html").alias("page"), "html")
         .mapInArrow(_subtree_batches, "page_id long, host string, page long, subtrees array<long>")
-        .select("page_id", "host", "page", F.explode("subtrees").alias("subtree"))
+        # Besides its subtrees, every page has a null, which counts the host's pages.
+        .select("page_id", "host", "page", F.explode(F.array_append("subtrees", F.lit(None))).alias("subtree"))
     )
     subtrees = cut_lineage(subtrees)
-    repeated = (
-        subtrees.select("host", "subtree", "page").distinct().groupBy("host", "subtree").count().where(F.col("count") >= template_pages)
+    counts = cut_lineage(
+        subtrees.select("host", "subtree", "page").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= template_pages)
     )
+    sizes = counts.where("subtree is null").select("host", F.col("n").alias("host_pages"))
+    repeated = counts.where("subtree is not null").join(sizes, "host").where(F.col("n") >= template_share * F.col("host_pages"))
     templates = (
-        subtrees.join(repeated, ["host", "subtree"], "left_semi")
+        subtrees.join(repeated.select("host", "subtree", "n"), ["host", "subtree"])
+        .groupBy("page_id", "subtree")
+        .agg(F.max("n").alias("n"))
         .groupBy("page_id")
-        .agg(F.collect_set("subtree").alias("templates"))
+        .agg(F.collect_list(F.struct("subtree", "n")).alias("templates"))
         .withColumnRenamed("page_id", "_page")
     )
     return pages.join(templates.hint("shuffle_hash"), F.col("page_id") == F.col("_page"), "left").mapInArrow(

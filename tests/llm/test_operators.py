@@ -244,6 +244,17 @@ def test_articles_stay_in_a_wrapper_all_pages_share(spark):
     assert {r.page_id: r.text for r in found} == {i: f"page {i % 6}" for i in range(18)}
 
 
+def test_only_what_recurs_for_a_host_of_that_size_is_template(spark):
+    story = "<section><h1>flood</h1><p>the river rose all night</section><section><p>by noon the bridge was closed</section>"
+    rows = [(i, "http://big.org/", f"<ul><li>home</ul><p>item number {i}</p>" + "<table><tr><td>5 kg</table>" * (i < 6)) for i in range(1300)]
+    rows += [(2000 + i, "http://small.org/", f"<ul><li>menu {i}</ul><div><ol><li>all news</ol>{story}</div>") for i in range(6)]
+    rows += [(3000 + i, "http://small.org/", f"<ol><li>all news</ol><p>notice number {i}") for i in range(6)]
+    found = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[0] == "item number 0\n\n5 kg" and found[9] == "item number 9"
+    assert found[2001] == "menu 1\n\nflood\n\nthe river rose all night\n\nby noon the bridge was closed"
+    assert found[3001] == "notice number 1"
+
+
 def test_mix_meets_targets(spark):
     pick = random.Random(8)
     rows = [(i, "w " * pick.randint(0, 400), None, pick.choice(["a", "b", "c", "d", None])) for i in range(600)] + [(700, None, None, "a"), (701, "w " * 3, None, "tiny")]
