@@ -1,8 +1,10 @@
 """Training documents that hold passages of benchmark items, exact or edited.
 
-Rare word n-grams seed the search: those of an item that few documents hold lead to the
-documents and the places to look at, where a local alignment scores how much of the item
-stands there.
+Short runs of an item's words lead to the documents and the places to look at, where a local
+alignment scores how much of the item stands there. An alignment that scores half of an item has
+at most half as many edits as the item has words, which is too few to break all of these runs: of
+nine or more words, three in a row stand within four words of the document, and of fewer, two in a
+row stand side by side. So every run counts, however many documents share it.
 """
 
 from __future__ import annotations
@@ -15,13 +17,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemetrics.llm.filters import key_filter, may_hold, only_keys
-from casemetrics.llm.hashing import PUNCTUATION, list_column, shingles, tokens
+from casemetrics.llm.hashing import PUNCTUATION, list_column, mix, tokens
 from casemetrics.workspace import cut_lineage
 
-SEED_WORDS = 3
+#: Items of fewer words take no part.
+LEAST_WORDS = 3
+#: Items of up to so many words are found by two words in a row, longer ones by three.
+SHORT_ITEM = 8
+_PAIR, _TRIPLE = (0, 1), (0, 1, 2)
+#: Where the words of a run may stand in a document: at most one word is added to three.
+_PATTERNS = [_PAIR, _TRIPLE, (0, 1, 3), (0, 2, 3)]
 #: Share of an item that must be found, edits counting against it.
 MIN_SCORE = 0.5
 
+
+def _runs(words: np.ndarray, pattern: tuple[int, ...]) -> np.ndarray:
+    """For each word that has room for the ``pattern``, a hash of the words it picks from there on."""
+    size = max(len(words) - pattern[-1], 0)
+    code = words[:size]
+    for place in pattern[1:]:
+        code = mix(code) ^ words[place : place + size]
+    return code
+
+
 def _item_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = [
@@ -29,7 +47,7 @@ def _item_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for part in tokens(batch.column(1), PUNCTUATION)
             for low, high in zip(part.bounds[:-1], part.bounds[1:])
         ]
-        grams = [shingles(w, SEED_WORDS) if len(w) >= SEED_WORDS else w[:0] for w in words]
+        grams = [_runs(w, _PAIR if len(w) <= SHORT_ITEM else _TRIPLE) if len(w) >= LEAST_WORDS else w[:0] for w in words]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
@@ -41,26 +59,25 @@ def _item_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _seed_batches(shared):
-    """The n-grams of each text that pass the filter, with their positions."""
+    """The runs of each text that pass the filter, with their positions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in tokens(batch.column(1), PUNCTUATION):
-                if len(part.hashes) < SEED_WORDS:
-                    continue
-                grams = shingles(part.hashes, SEED_WORDS)
-                at = np.flatnonzero(may_hold(shared.value, grams))
-                owner = np.searchsorted(part.bounds, at, "right") - 1
-                whole = at + SEED_WORDS <= part.bounds[owner + 1]
-                at, owner = at[whole], owner[whole]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(owner + part.low)),
-                        pa.array(grams[at].view(np.int64)),
-                        pa.array(at - part.bounds[owner]),
-                    ],
-                    names=["doc_id", "gram", "at"],
-                )
+                for pattern in _PATTERNS:
+                    grams = _runs(part.hashes, pattern)
+                    at = np.flatnonzero(may_hold(shared.value, grams))
+                    owner = np.searchsorted(part.bounds, at, "right") - 1
+                    whole = at + pattern[-1] < part.bounds[owner + 1]
+                    at, owner = at[whole], owner[whole]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch.column(0).take(pa.array(owner + part.low)),
+                            pa.array(grams[at].view(np.int64)),
+                            pa.array(at - part.bounds[owner]),
+                        ],
+                        names=["doc_id", "gram", "at"],
+                    )
 
     return run
 
@@ -93,7 +110,10 @@ def _aligned(min_score: float):
                     for place in rows[i].as_py():
                         item = np.array(place["words"], dtype=np.int64).view(np.uint64)
                         low = max(0, place["block"] * len(item) - len(item) // 2)
-                        score, end = alignment(item, words[low : low + 3 * len(item)])
+                        passage = words[low : low + 3 * len(item)]
+                        if np.isin(item, passage).sum() < min_score * len(item):
+                            continue  # no alignment scores more than the words that are there
+                        score, end = alignment(item, passage)
                         if score >= min_score * len(item):
                             found.append((batch.column("doc_id")[i].as_py(), place["item_id"], score / len(item), low + end))
             columns = list(zip(*found)) or [(), (), (), ()]
@@ -113,7 +133,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MI
     added. ``end_word`` is the word of the document after the passage; of several copies, the best
     and then the first is told. Letter case (A-Z) and punctuation don't matter.
 
-    Null and empty texts, rows without an id and items of fewer than three words take no part.
+    With a ``min_score`` of 0.5 or more, all such documents are found; with less, those that share
+    no run of words with the item are missed. Null and empty texts, rows without an id and items of fewer than three words take no part.
     Repeated rows give one result.
     """
     items = (
@@ -122,19 +143,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MI
         .distinct()
         .mapInArrow(_item_batches, "item_id long, words array<long>, grams array<long>")
     )
-    grams = items.select("item_id", "words", F.posexplode("grams").alias("item_at", "gram"))
+    grams = items.select("item_id", F.size("words").alias("n"), F.posexplode("grams").alias("item_at", "gram"))
 
     shared = key_filter(grams.select("gram").distinct())
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    seeds = cut_lineage(texts.mapInArrow(_seed_batches(shared), "doc_id long, gram long, at long"))
-
-    # An item's rarer half of n-grams leads to it; ties count as rare.
-    spread = seeds.groupBy("gram").agg(F.approx_count_distinct("doc_id").alias("n_docs"))
-    counted = grams.join(spread, "gram")
-    middle = counted.groupBy("item_id").agg(F.percentile_approx("n_docs", 0.5).alias("middle"))
-    rare = counted.join(middle, "item_id").where("n_docs <= middle").select("item_id", "gram", "item_at", F.size("words").alias("n"))
+    seeds = texts.mapInArrow(_seed_batches(shared), "doc_id long, gram long, at long")
     places = cut_lineage(
-        seeds.join(rare, "gram")
+        seeds.join(grams, "gram")
         .select("doc_id", "item_id", F.greatest(F.floor((F.col("at") - F.col("item_at")) / F.col("n")), F.lit(0)).alias("block"))
         .distinct()
         .join(items.select("item_id", "words"), "item_id")

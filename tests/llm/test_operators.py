@@ -142,6 +142,35 @@ def test_leaks_exact_edited_and_clean(spark):
     assert contamination.benchmark_leaks(table(spark, []), benchmark).count() == 0
 
 
+def test_edited_leaks_are_found_beside_exact_ones(spark):
+    item = words(1, 30)
+    fifths = [w if i % 5 else "new" for i, w in enumerate(item)]
+    docs = table(spark, [(1, " ".join(item), None, None), (2, " ".join(words(2, 50) + fifths + words(3, 50)), None, None)])
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: round(r.score, 2) for r in contamination.benchmark_leaks(docs, benchmark).collect()}
+    assert found == {1: 1.0, 2: 0.63}
+
+
+def test_leaks_match_alignment_with_whole_documents(spark):
+    import numpy as np
+
+    pick = random.Random(12)
+    items = {n: words(n, n) for n in [*range(3, 13), 16, 25, 40]}
+    texts = []
+    for n, item in items.items():
+        spaced = [w for i, word in enumerate(item) for w in ([word, "and"] if i % 2 else [word])]
+        texts += [item, spaced, [w if i % 3 < 2 else "new" for i, w in enumerate(item)], [w if i % 4 < 3 else "new" for i, w in enumerate(item)]]
+        for share in (0.1, 0.2, 0.25, 0.3) * 4:
+            edits = [pick.choice(["drop", "swap", "add"]) if pick.random() < share else "" for _ in item]
+            texts.append([w for word, e in zip(item, edits) for w in {"drop": [], "swap": ["new"], "add": [word, "and"], "": [word]}[e]])
+    texts = [words(100 + i, i % 60) + text + words(500 + i, i % 7) for i, text in enumerate(texts)]
+    docs = table(spark, [(i, " ".join(text), None, None) for i, text in enumerate(texts)])
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.score, r.end_word) for r in contamination.benchmark_leaks(docs, benchmark).collect()}
+    whole = {(i, n): contamination.alignment(np.array(item), np.array(text)) for i, text in enumerate(texts) for n, item in items.items()}
+    assert {k: s for k, (s, _) in found.items()} == {(i, n): s / n for (i, n), (s, _) in whole.items() if 2 * s >= n}
+
+
 def test_repeated_passages_go_from_later_documents(spark):
     one, two, short = " ".join(words(1, 60)), " ".join(words(2, 30)), " ".join(words(3, 30))
     run = f"{two}\n{short}"
