@@ -29,15 +29,24 @@ WORD_BYTES = 48
 #: Labelled documents that a language's model is fitted on, chosen by a hash of their ids.
 SAMPLE = 200
 ROUNDS = 4
+#: A text in a known language has at most so many times the negative log probability a byte of labelled ones.
+FOREIGN = 1.6
+#: Deviations by which a text may miss that limit by chance, as a short one does.
+CHANCE = 3
 
 
 @dataclass
 class Model:
-    """``keys``: sorted piece codes; ``log_p``: one column of log probabilities per language."""
+    """``keys``: sorted piece codes; ``p``: one column of probabilities per language.
+
+    ``usual`` has two rows: the log probability a byte of each language's labelled texts, and by how
+    much a word's typically differs from it.
+    """
 
     languages: list[str]
     keys: np.ndarray
     p: np.ndarray
+    usual: np.ndarray | None = None
 
 
 def read_pieces(folder: str | None = None, name: str = VOCABULARY) -> np.ndarray:
@@ -104,9 +113,14 @@ def _split_long(part: Tokens) -> Tokens:
     return part._replace(hashes=hashes, starts=starts, ends=ends, bounds=before[part.bounds])
 
 
-def text_scores(texts: pa.Array, model: Model) -> np.ndarray:
-    """Log probability of each text in each language; texts are expected in lower case."""
-    scores = np.zeros((len(texts), len(model.languages)))
+def _scores(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log probability of each text in each language; how far its words are above the limit; their bytes and number.
+
+    The last two are of words without digits. Each counts in the language that explains it best, as
+    a text may be in several, and without ``model.usual`` the limit is 0.
+    """
+    scores, above, sizes = np.zeros((len(texts), len(model.languages))), np.zeros((len(texts), 1)), np.zeros((len(texts), 2))
+    limit = 0 if model.usual is None else FOREIGN * model.usual[0]
     for part in map(_split_long, tokens(texts, PUNCTUATION)):
         if not len(part.hashes):
             continue
@@ -115,9 +129,36 @@ def text_scores(texts: pa.Array, model: Model) -> np.ndarray:
         for length, which in _by_length(part, distinct):
             lattice = _lattice(part, distinct[which], length, model.keys)
             words[which] = np.log(np.maximum(_forward(lattice, length, model.p)[length], 1e-300))
-        sums = np.vstack([np.zeros(words.shape[1]), np.cumsum(words[back], axis=0)])
-        scores[part.low : part.high] = sums[part.bounds[1:]] - sums[part.bounds[:-1]]
-    return scores
+        digits = np.concatenate([[0], np.cumsum((part.data >= 48) & (part.data < 58))])
+        lettered = (digits[part.ends] == digits[part.starts])[:, None]
+        counts = np.column_stack([part.ends - part.starts, np.ones(len(part.ends))])
+        best = (words - counts[distinct, :1] * limit).max(axis=1, keepdims=True)[back]
+        for found, values in ((scores, words[back]), (above, best * lettered), (sizes, counts * lettered)):
+            sums = np.vstack([np.zeros(values.shape[1]), np.cumsum(values, axis=0)])
+            found[part.low : part.high] = sums[part.bounds[1:]] - sums[part.bounds[:-1]]
+    return scores, above[:, 0], sizes
+
+
+def text_scores(texts: pa.Array, model: Model) -> np.ndarray:
+    """Log probability of each text in each language; texts are expected in lower case."""
+    return _scores(texts, model)[0]
+
+
+def _usual(texts: pa.Array, model: Model) -> np.ndarray:
+    """``Model.usual`` of a model's only language, from its labelled texts."""
+    _, plain, sizes = _scores(texts, model)
+    some = sizes[:, 1] > 0
+    if not some.any():
+        return np.zeros(2)
+    plain, (size, count) = plain[some], sizes[some].T
+    mean = plain.sum() / size.sum()
+    return np.array([mean, np.median(np.abs(plain - mean * size) / np.sqrt(count))])
+
+
+def _explained(above: np.ndarray, sizes: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """Whether the learned languages give each text about the probability of their labelled texts."""
+    count = sizes[:, 1]
+    return (count > 0) & (above >= -CHANCE * usual[1].max() * np.sqrt(count))
 
 
 def fit_pieces(texts: pa.Array, keys: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
@@ -156,33 +197,41 @@ def fit_language_model(labelled: DataFrame, pieces: np.ndarray, sample: int = SA
     def fit(table: pa.Table) -> pa.Table:
         column = pa.concat_arrays([c.cast(pa.large_string()) for c in table["text"].chunks])
         p = fit_pieces(column, pieces)
-        return pa.table({"lang": [table["_lang"][0].as_py()], "p": [p[:, 0].tobytes()]})
+        lang = table["_lang"][0].as_py()
+        return pa.table({"lang": [lang], "p": [p[:, 0].tobytes()], "usual": [_usual(column, Model([lang], pieces, p)).tobytes()]})
 
-    rows = texts.groupBy("_lang").applyInArrow(fit, "lang string, p binary").orderBy("lang").collect()
+    rows = texts.groupBy("_lang").applyInArrow(fit, "lang string, p binary, usual binary").orderBy("lang").collect()
     if not rows:
         return Model([], pieces, np.empty((len(pieces), 0)))
-    return Model([r.lang for r in rows], pieces, np.stack([np.frombuffer(r.p) for r in rows], axis=1))
+    p, usual = (np.stack([np.frombuffer(r[name]) for r in rows], axis=1) for name in ("p", "usual"))
+    return Model([r.lang for r in rows], pieces, p, usual)
 
 
-def identify_language(docs: DataFrame, model: Model) -> DataFrame:
+def identify_language(docs: DataFrame, model: Model, reject: bool = False) -> DataFrame:
     """(doc_id, lang_pred, score) for every row of ``docs``, from its whole text alone.
 
     ``score`` is the model's probability of the language given the text, all languages being as
     likely beforehand. A null text or one without a letter gets ``und`` and 0. Ties go to the
     language that sorts first. Repeated rows come out as often as they came in. A model that has
     learned no language gives ``und`` for all.
+
+    The likeliest of the learned languages is told even for a text in another one. With ``reject``,
+    texts whose words no learned language explains nearly as well as its labelled texts get ``und``
+    and 0, too; a text in several learned languages doesn't.
     """
     if not model.languages:
         return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.keys, model.p))
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.keys, model.p, model.usual))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(*shared.value)
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
-            scores = text_scores(batch.column("text"), model)
+            scores, above, sizes = _scores(batch.column("text"), model)
             lettered = np.asarray(pc.fill_null(batch.column("lettered"), False).to_numpy(zero_copy_only=False), bool)
             best = scores.argmax(axis=1) if len(scores) else np.empty(0, int)
+            if reject:
+                lettered = lettered & _explained(above, sizes, model.usual)
             share = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
             yield pa.RecordBatch.from_arrays(
                 [

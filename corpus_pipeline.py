@@ -13,16 +13,14 @@ from casemetrics.llm import contamination, language, mixing, near_duplicates, sh
 from casemetrics.llm.queries import WORD
 from casemetrics.workspace import run_dir
 
-#: Documents whose likeliest language is less likely than this are no text of a known language.
-LANGUAGE_SURE = 0.5
 SHARDS = 24
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; others, empty texts and rows without an id go."""
     model = language.fit_language_model(docs.select("doc_id", "text", "lang"), language.read_pieces())
-    sure = language.identify_language(docs, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LANGUAGE_SURE))
-    return docs.join(sure.select("doc_id").distinct(), "doc_id", "left_semi")
+    known = language.identify_language(docs, model, reject=True).where(F.col("lang_pred") != language.UNKNOWN)
+    return docs.join(known.select("doc_id").distinct(), "doc_id", "left_semi")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

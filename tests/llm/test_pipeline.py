@@ -66,6 +66,17 @@ def test_filters_drop_only_what_they_look_for(spark, corpus):
     assert ids(corpus_pipeline.without_benchmark) == [i for i in given if i != 101]
 
 
+def test_texts_in_unlearned_languages_go(spark):
+    pick = random.Random(3)
+    foreign = " ".join("".join(pick.choices(["wszy", "dzi", "prz", "owa"], k=4)) for _ in range(60))
+    junk = " ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(60))
+    texts = [(i, prose(i, lang), lang, None) for i, lang in enumerate(["xx", "yy"] * 20)]
+    texts += [(50, foreign, None, None), (51, junk, None, None), (52, prose(52, "xx"), None, None), (53, prose(53, "yy", 1), None, None), (54, f"{prose(54, 'xx', 9)} 4703443633947811", None, None)]
+    texts += [(55, f"{prose(55, 'xx')} {prose(55, 'yy')}", None, None)]
+    found = corpus_pipeline.known_language(spark, documents(spark, texts), "").collect()
+    assert sorted(r.doc_id for r in found) == [*range(40), 52, 53, 54, 55]
+
+
 def test_shards_take_every_row(spark):
     """Rows without an id or text, and two texts under one id, keep their own text."""
     texts = [(None, "a", None, None), (None, None, None, None), (1, "b", None, None), (1, "c", None, None), (1, "c", None, None), (2, "", None, None)]
