@@ -12,8 +12,10 @@ from casemetrics.llm import (
     main_text,
     mixing,
     near_duplicates,
+    ranked_search,
     repeated_lines,
     sharding,
+    token_counts,
     urls,
     vector_search,
 )
@@ -117,3 +119,16 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is blocked or allowed, and by which rule."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return urls.judge_urls(_table(spark, tables_dir, "pages", "page_id", "url"), rules)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than ``limit`` tokens."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    counted = token_counts.count_tokens(docs, token_counts.read_definition())
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item's words best."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    return ranked_search.rank_documents(docs, _table(spark, tables_dir, "benchmark", "item_id", "text"), k=20)
