@@ -4,8 +4,8 @@ Writers replace only what they are asked to: ``write_dataset`` and ``write_parti
 the target folder's contents, ``refresh_partitions`` replaces only the partition folders present
 in the new data.
 
-Partitioned writes bring the rows of each value together, so that there are few files, while
-adaptive execution splits values with more rows than a task should write.
+Partitioned writes deal the values over all cores and bring the rows of each together, so that
+there are few files. Only values with more rows than a task should write are split.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Rows that one task writes, about.
+TASK_ROWS = 5_000_000
+
 
 def write_dataset(df: DataFrame, path: str) -> None:
     """Write ``df`` to ``path`` as Parquet, replacing earlier contents."""
@@ -32,9 +35,18 @@ def read_dataset(spark: SparkSession, path: str, like: DataFrame | None = None)
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def spread_by(df: DataFrame, partition_col: str) -> DataFrame:
-    """Rows of one ``partition_col`` value together, in as many tasks as their size needs."""
-    return df.hint("rebalance", partition_col)
+def spread_by(df: DataFrame, partition_col: str, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Rows of one ``partition_col`` value together, in as many tasks as their number needs."""
+    sizes = df.groupBy(partition_col).count()
+    total, largest = sizes.agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.max("count"), F.lit(0))).first()
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-total // task_rows))
+    if largest <= task_rows:
+        return df.repartition(tasks, partition_col)
+    large = sizes.where(F.col("count") > task_rows)
+    large = large.select(F.col(partition_col).alias("_value"), F.ceil(F.col("count") / task_rows).alias("_pieces"))
+    piece = F.pmod(F.monotonically_increasing_id(), F.coalesce("_pieces", F.lit(1)))
+    dealt = df.join(large, F.col(partition_col).eqNullSafe(F.col("_value")), "left").withColumn("_piece", piece)
+    return dealt.repartition(tasks, partition_col, "_piece").select(*df.columns)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
