@@ -80,11 +80,12 @@ CURRENT_FEED_SQL = "SELECT DISTINCT * FROM county_reports QUALIFY loaded_at = MA
 
 
 def county_feed_upsert(
-    spark: SparkSession, data_dir: str, table_path: str | None = None, delivery: str = "county_reports"
+    spark: SparkSession, data_dir: str, table_path: str | None = None, delivery: int | None = None
 ) -> DataFrame:
     """Merge the feed into the stored county-day table at ``table_path`` (a new one by default) and
-    return that table: one row per county and day, the latest delivery winning. Running the same
-    ``delivery`` again, also after a stop halfway, leaves the table as one full run does."""
+    return that table: one row per county and day, the latest delivery winning. Merging the same feed
+    again, also after a stop halfway, leaves the table as one full run does. A ``delivery`` without a
+    number is named after its content."""
     table_path = table_path or run_dir(spark, "county_days")
     return feed_stream.merge_delivery(tables.county_reports(spark, data_dir), table_path, delivery)
 

@@ -1,36 +1,70 @@
 """Structured Streaming over the county feed.
 
 The feed lands as Parquet files, which each job reads as a file stream. A table is a folder with
-one sub-folder per micro-batch, holding the latest deliveries of that batch; readers merge them
-(the latest delivery wins). Nothing stored before is rewritten, and a micro-batch that is repeated
-after a failure replaces its own folder, so a crash at any point neither loses nor doubles rows.
-Progress is saved in the checkpoint folder given to each job. A long-lived table can be folded
-into fewer files by writing what its reader returns to a new folder.
+one sub-folder per delivery or micro-batch, holding the latest rows of each key there; readers merge
+them (the latest delivery wins). Writers only add files. Merging the same rows twice changes nothing,
+so a delivery that is repeated, or stored in part before a failure, neither loses nor doubles rows,
+and readers never miss what was there before.
+
+``fold`` merges what a long-lived table has gathered into a base, and readers turn to it once it is
+complete. Progress is saved in the checkpoint folder given to each job.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from casemetrics.operators import feed as feed_ops
 
+#: Micro-batches after which a stream folds its table.
+FOLD_EVERY = 100
+
 
 def feed_source(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
     """The feed files under ``source`` (a folder or a glob) as a stream, a few files per batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
 
-def store_delivery(rows: DataFrame, table_path: str, delivery: str | int) -> None:
-    """Keep ``rows`` as one delivery of the table; the same delivery again replaces itself."""
-    rows.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/delivery={delivery}")
+def store_delivery(rows: DataFrame, table_path: str, delivery: int) -> None:
+    """Add ``rows`` to the table as part of the numbered ``delivery``."""
+    rows.write.mode("append").parquet(f"{table_path.rstrip('/')}/delivery={delivery}")
+
+
+def _folded_until(spark: SparkSession, table_path: str) -> int | None:
+    """The last delivery that the newest complete base holds."""
+    try:
+        return spark.read.schema("until long").parquet(f"{table_path}/_bases").agg(F.max("until")).first()[0]
+    except AnalysisException:  # never folded
+        return None
 
 
 def stored_deliveries(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
-    """The rows of all deliveries of a table, not yet merged."""
-    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
+    """The rows of a table, not yet merged: its newest base and the deliveries since."""
+    until = _folded_until(spark, table_path)
+    numbered = StructType([*schema, StructField("delivery", LongType())])
+    rows = spark.read.schema(numbered).parquet(table_path)
+    if until is not None:
+        base = spark.read.schema(schema).parquet(f"{table_path}/_base/until={until}")
+        rows = rows.where(F.col("delivery") > until).select(*schema.fieldNames()).union(base.select(*schema.fieldNames()))
+    return rows.select(*schema.fieldNames())
+
+
+def fold(spark: SparkSession, table_path: str, schema: StructType, until: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge the table's rows into a base that stands for all deliveries numbered up to ``until``.
+
+    None of these may still be written to. ``reduce`` is what the table's reader merges rows with. The
+    base counts only after the last step, so a run that breaks off leaves the table as it was, and
+    can be repeated. Folded deliveries are no longer read; their folders may be removed.
+    """
+    merged = reduce(stored_deliveries(spark, table_path, schema)).select(*schema.fieldNames())
+    merged.write.mode("append").parquet(f"{table_path}/_base/until={until}")
+    spark.range(until, until + 1, 1, 1).toDF("until").write.mode("append").parquet(f"{table_path}/_bases")
 
 
 def county_days(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
@@ -38,8 +72,12 @@ def county_days(spark: SparkSession, table_path: str, schema: StructType) -> Dat
     return feed_ops.current_view(stored_deliveries(spark, table_path, schema)).select(*schema.fieldNames())
 
 
-def merge_delivery(rows: DataFrame, table_path: str, delivery: str | int) -> DataFrame:
-    """Merge a delivery into the county-day table at ``table_path`` and return the table."""
+def merge_delivery(rows: DataFrame, table_path: str, delivery: int | None = None) -> DataFrame:
+    """Merge a delivery into the county-day table at ``table_path`` and return the table.
+
+    Without a number, ``delivery`` gets the current time, so each run adds its own.
+    """
+    delivery = time.time_ns() if delivery is None else delivery
     store_delivery(feed_ops.current_view(rows).select(*rows.columns), table_path, delivery)
     return county_days(rows.sparkSession, table_path, rows.schema)
 
@@ -68,9 +106,13 @@ def _maintain(
     every: str | None,
     reduce: Callable[[DataFrame], DataFrame],
     read: Callable[[], DataFrame],
+    after: Callable[[DataFrame, int], None] = lambda batch, batch_id: None,
 ):
     def apply(batch: DataFrame, batch_id: int) -> None:
         store_delivery(reduce(batch).select(*schema.fieldNames()), table_path, batch_id)
+        after(batch, batch_id)
+        if (batch_id + 1) % FOLD_EVERY == 0:
+            fold(spark, table_path, schema, batch_id, reduce)
 
     stream = feed_source(spark, source, schema, max_files_per_trigger)
     query = _run(stream.writeStream.foreachBatch(apply), checkpoint, wait, every)
@@ -97,6 +139,17 @@ def upsert_county_days(
     )
 
 
+def state_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """The state-day totals written beside the county-day table at ``table_path``.
+
+    Every micro-batch writes the totals of the days that it touches; the last one of each day counts.
+    """
+    written = spark.read.parquet(f"{table_path}/_totals")
+    newest = Window.partitionBy("report_date")
+    columns = ["province_state", "report_date", "confirmed", "deaths", "counties"]
+    return written.withColumn("_newest", F.max("batch").over(newest)).where("batch = _newest").select(*columns).distinct()
+
+
 def stream_state_totals(
     spark: SparkSession,
     source: str,
@@ -110,15 +163,21 @@ def stream_state_totals(
 ):
     """State-day totals from the feed, ignoring deliveries more than ``max_days_late`` days late.
 
-    The table holds the counted county-days; the totals are summed from them when read, so they
-    always agree with it.
+    The counted county-days are kept in the table, and after each micro-batch the totals of its days
+    are written beside them, where ``state_totals`` reads them.
     """
+    def counted(batch: DataFrame) -> DataFrame:
+        return feed_ops.current_view(feed_ops.with_lateness_limit(batch, max_days_late))
+
+    def write_totals(batch: DataFrame, batch_id: int) -> None:
+        days = [row[0] for row in batch.select("report_date").distinct().collect()]  # as many as the calendar has
+        touched = stored_deliveries(spark, table_path, schema).where(F.col("report_date").isin(days))
+        totals = feed_ops.state_daily_totals(feed_ops.current_view(touched))
+        totals.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{table_path}/_totals")
+
     return _maintain(
         spark, source, schema, table_path, checkpoint, max_files_per_trigger, wait, every,
-        lambda batch: feed_ops.current_view(feed_ops.with_lateness_limit(batch, max_days_late)),
-        lambda: feed_ops.state_daily_totals(county_days(spark, table_path, schema)).select(
-            "province_state", "report_date", "confirmed", "deaths", "counties"
-        ),
+        counted, lambda: state_totals(spark, table_path), write_totals,
     )
 
 
@@ -139,3 +198,43 @@ def stream_county_latest(
         feed_ops.county_latest,
         lambda: feed_ops.county_latest(stored_deliveries(spark, table_path, schema)).select(*schema.fieldNames()),
     )
+
+
+def delivery_sessions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The sessions that ``stream_delivery_sessions`` has written last."""
+    written = spark.read.parquet(table_path)
+    columns = ["uid", "first_loaded_at", "last_loaded_at", "report_days"]
+    return written.where(F.col("batch") == written.select(F.max("batch")).scalar()).select(*columns).distinct()
+
+
+def stream_delivery_sessions(
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    table_path: str,
+    checkpoint: str,
+    silence: str = "36 hours",
+    max_files_per_trigger: int = 1,
+    wait: bool = True,
+    every: str | None = None,
+):
+    """Each county's unbroken periods of deliveries: a gap longer than ``silence`` begins a new one.
+
+    Spark keeps the sessions as the query's state, so rows may come in any order. There are few, as most
+    counties report every day, and all are written anew after each micro-batch; ``delivery_sessions``
+    reads the last ones.
+    """
+    # A session window ends before its gap is over; a delivery at that very moment still belongs to it.
+    window = F.session_window("loaded_at", f"{silence} 1 microsecond")
+    sessions = (
+        feed_source(spark, source, schema, max_files_per_trigger)
+        .groupBy("uid", window.alias("session"))
+        .agg(F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"), F.collect_set("report_date").alias("days"))
+        .select("uid", "first_loaded_at", "last_loaded_at", F.size("days").cast("long").alias("report_days"))
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(table_path)
+
+    query = _run(sessions.writeStream.outputMode("complete").foreachBatch(write), checkpoint, wait, every)
+    return delivery_sessions(spark, table_path) if wait and every is None else query

@@ -105,9 +105,9 @@ def test_upsert_resumes_after_a_stop_without_loss_or_repeats(spark, feed_pdf):
 def test_reapplying_a_delivery_changes_nothing(spark, feed_pdf, scratch):
     table = os.path.join(scratch, "table")
     feed = spark.createDataFrame(feed_pdf)
-    first = spark_rows(feed_stream.merge_delivery(feed, table, "a"))
-    assert_same_rows(spark_rows(feed_stream.merge_delivery(feed, table, "a")), first)
-    assert_same_rows(spark_rows(feed_stream.merge_delivery(feed.limit(10), table, "b")), first)
+    first = spark_rows(feed_stream.merge_delivery(feed, table, 1))
+    assert_same_rows(spark_rows(feed_stream.merge_delivery(feed, table, 1)), first)
+    assert_same_rows(spark_rows(feed_stream.merge_delivery(feed.limit(10), table, 2)), first)
 
 
 def test_deliveries_in_any_order_give_the_same_table(spark, feed_pdf, scratch):
@@ -122,6 +122,46 @@ def test_deliveries_in_any_order_give_the_same_table(spark, feed_pdf, scratch):
     assert_same_rows(tables[0], spark_rows(feed_ops.current_view(feed).select(*feed.columns)))
 
 
+def test_deliveries_without_a_number_are_all_kept(spark, feed_pdf, scratch):
+    feed = spark.createDataFrame(feed_pdf)
+    whole = spark_rows(feed_ops.current_view(feed).select(*feed.columns))
+    for part in (feed.where("uid <= 2"), feed.where("uid > 2"), feed.where("uid <= 2")):
+        table = feed_stream.merge_delivery(part, f"{scratch}/table")
+    assert_same_rows(spark_rows(table), whole)
+
+
+@pytest.mark.parametrize("job", ["upsert_county_days", "stream_state_totals", "stream_county_latest"])
+@pytest.mark.parametrize("step", ["none", "base", "switch"])
+def test_folding_keeps_every_table(spark, feed_pdf, monkeypatch, job, step):
+    """Tables are folded after every second micro-batch; a fold may break off before either of its steps."""
+    landing, table, checkpoint = new_dirs()
+    land(feed_pdf, landing)
+    schema = batch_feed(spark, landing).schema
+    run = getattr(feed_stream, job)
+    whole = run(spark, landing, schema, f"{table}-whole", f"{checkpoint}-whole", max_files_per_trigger=100)
+    fold, broken = feed_stream.fold, []
+
+    def failing(session, path, row_schema, until, reduce):
+        if step != "none" and until not in broken:
+            broken.append(until)
+            if step == "switch":  # the base is written, but not switched to
+                part = reduce(feed_stream.stored_deliveries(session, path, row_schema))
+                part.select(*row_schema.fieldNames()).limit(3).write.parquet(f"{path}/_base/until={until}")
+            raise OSError("made-up failure")
+        fold(session, path, row_schema, until, reduce)
+
+    monkeypatch.setattr(feed_stream, "fold", failing)
+    monkeypatch.setattr(feed_stream, "FOLD_EVERY", 2)
+    for _ in range(20):
+        try:
+            got = run(spark, landing, schema, table, checkpoint, max_files_per_trigger=3)
+            break
+        except StreamingQueryException:
+            continue
+    assert os.path.isdir(f"{table}/_bases") and (step == "none" or broken)
+    assert_same_rows(spark_rows(got), spark_rows(whole))
+
+
 @pytest.mark.parametrize("job", ["upsert_county_days", "stream_state_totals", "stream_county_latest"])
 def test_failed_writes_lose_nothing_after_a_restart(spark, feed_pdf, monkeypatch, job):
     landing, table, checkpoint = new_dirs()
