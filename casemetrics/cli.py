@@ -14,20 +14,21 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from casemetrics.plans import feed, jobs, lines, linked, panel, population, snapshot, storage, streams, world
+from casemetrics.plans import countries, feed, jobs, lines, linked, outbreaks, panel, population, snapshot, storage, streams, world
 from casemetrics.sources import case_files
 
 JOB_NAMES = [
     "snapshot_staging_job", "death_report_job", "infection_report_job", "recovery_report_job",
     "global_trend_job", "state_drilldown_job", "text_death_pct_job", "sql_report_job",
-    "layout_enrichment_job",
+    "layout_enrichment_job", "country_dimension_job", "country_indicators_job", "country_history_job",
+    "forecast_backtest_job",
 ]
 
 
 def analyses() -> dict:
     """Every public analysis of the ``plans`` modules taking (spark, data_dir, ...)."""
     found = {}
-    for module in (panel, population, linked, world, snapshot, feed, lines, storage, streams):
+    for module in (panel, countries, outbreaks, population, linked, world, snapshot, feed, lines, storage, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             signature = inspect.signature(fn)
             params = list(signature.parameters.values())

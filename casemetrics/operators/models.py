@@ -10,12 +10,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemetrics.operators.windows import rolling_mean
 from casemetrics.workspace import cut_lineage
 
+#: In back-tests over held-out weeks of the panel this beat both a flat last-week forecast and a
+#: log-linear trend.
+DAMPING = 0.6
+
 
 def iterative_spikes(series: DataFrame, value: str, threshold: float = 2.0, dp: int = 2) -> DataFrame:
     """Spikes found round by round: score the unmarked rows against their own mean and sample
@@ -93,42 +97,72 @@ def growth_fit(rows: DataFrame, entity: str = "country", date_col: str = "report
     )
 
 
+def _weekly_levels(rows: DataFrame, entity: str, date_col: str, value: str) -> DataFrame:
+    """Add the mean of the last seven rows (``_level``) and of the seven before them (``_prev_level``)."""
+    ordered = Window.partitionBy(entity).orderBy(date_col)
+    level = F.avg(value).over(ordered.rowsBetween(-6, Window.currentRow))
+    return rows.withColumn("_level", level).withColumn("_prev_level", F.lag("_level", 7).over(ordered))
+
+
+def _damped_forecast(level: Column, previous: Column, day: Column, damping: float) -> Column:
+    """The forecast ``day`` days after a week with mean ``level`` that followed one with ``previous``.
+
+    The daily growth factor is the seventh root of the change in level. The trend is damped: each further
+    day takes only ``damping`` times the exponent of the day before, so a short burst is not
+    compounded into an explosion. Without an earlier positive level the forecast is flat, and it is never below 0.
+    """
+    trending = (previous > 0) & (level > 0)
+    growth = F.when(trending, F.pow(level / previous, F.lit(1.0 / 7))).otherwise(F.lit(1.0))
+    days_of_growth = damping * (1 - F.pow(F.lit(damping), day)) / (1 - damping)
+    return F.greatest(level, F.lit(0.0)) * F.pow(growth, days_of_growth)
+
+
 def forecast_new_cases(
     rows: DataFrame,
     entity: str = "country",
     date_col: str = "report_date",
     value: str = "new_cases",
     horizon: int = 7,
-    damping: float = 0.6,
+    damping: float = DAMPING,
 ) -> DataFrame:
-    """Forecast daily ``value`` for the ``horizon`` days after each entity's latest date.
-
-    The level is the trailing seven-row mean at the latest row; the daily growth factor is the
-    seventh root of that level over the level seven rows earlier. The trend is damped: each further
-    day takes only ``damping`` times the exponent of the day before, so a short burst is not
-    compounded into an explosion. The forecast is never below 0. Without an earlier positive level
-    the forecast is flat (``method = 'flat'``). In back-tests over held-out weeks of the panel
-    this beat both a flat last-week forecast and a log-linear trend. Expects one row per
-    entity and date.
-    """
-    ordered = Window.partitionBy(entity).orderBy(date_col)
-    level = F.avg(value).over(ordered.rowsBetween(-6, Window.currentRow))
-    with_level = rows.withColumn("_level", level).withColumn("_prev_level", F.lag("_level", 7).over(ordered))
-    last = with_level.groupBy(entity).agg(
+    """Forecast daily ``value`` for the ``horizon`` days after each entity's latest date, from the levels
+    of its last two weeks (``method`` is ``'flat'`` where they show no trend). Expects one row per entity
+    and date."""
+    last = _weekly_levels(rows, entity, date_col, value).groupBy(entity).agg(
         F.max(date_col).alias("as_of"),
         F.max_by(F.struct("_level", "_prev_level"), date_col).alias("_last"),
     )
-    lvl, prev = F.col("_last._level"), F.col("_last._prev_level")
-    trending = (prev > 0) & (lvl > 0)
-    raw_growth = F.pow(lvl / prev, F.lit(1.0 / 7))
-    growth = F.when(trending, raw_growth).otherwise(F.lit(1.0))
-    days_of_growth = damping * (1 - F.pow(F.lit(damping), F.col("horizon"))) / (1 - damping)
-    steps = last.withColumn("_growth", growth).withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    level, previous = F.col("_last._level"), F.col("_last._prev_level")
+    steps = last.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     return steps.select(
         entity,
         "as_of",
         F.date_add(F.col("as_of"), F.col("horizon")).alias("forecast_date"),
         F.col("horizon").cast("int").alias("horizon"),
-        (F.greatest(lvl, F.lit(0.0)) * F.pow(F.col("_growth"), days_of_growth)).alias("forecast_new_cases"),
-        F.when(trending, F.lit("trend")).otherwise(F.lit("flat")).alias("method"),
+        _damped_forecast(level, previous, F.col("horizon"), damping).alias("forecast_new_cases"),
+        F.when((previous > 0) & (level > 0), F.lit("trend")).otherwise(F.lit("flat")).alias("method"),
     )
+
+
+def backtest_forecasts(
+    rows: DataFrame, entity: str = "country", date_col: str = "report_date", value: str = "new_cases", damping: float = DAMPING
+) -> DataFrame:
+    """What the weekly forecast would have been in past weeks, beside what came and the week before.
+
+    Origins are 7, 14, 21 ... days before an entity's latest date, where none of the 28 days up to the origin
+    and of the seven after it is missing. A forecast uses nothing after its origin. Expects one row
+    per entity and date.
+    """
+    by_day = Window.partitionBy(entity).orderBy(F.unix_date(date_col))
+    after, before = by_day.rangeBetween(1, 7), by_day.rangeBetween(-6, 0)
+    whole = (F.count("*").over(by_day.rangeBetween(-27, 0)) == 28) & (F.count("*").over(after) == 7)
+    to_last = F.datediff(F.max(date_col).over(Window.partitionBy(entity)), date_col)
+    forecast = sum((_damped_forecast(F.col("_level"), F.col("_prev_level"), F.lit(day), damping) for day in range(1, 8)), F.lit(0.0))
+    return _weekly_levels(rows, entity, date_col, value).select(
+        entity,
+        F.col(date_col).alias("origin"),
+        F.sum(value).over(after).alias("actual_7d"),
+        F.sum(value).over(before).alias("naive_7d"),
+        forecast.alias("forecast_7d"),
+        (whole & (to_last % 7 == 0) & (to_last > 0)).alias("_origin"),
+    ).where("_origin").drop("_origin")

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemetrics.operators import aggregates, joins, rates, ranking
-from casemetrics.plans import countries, lines, linked, panel, population, snapshot, world
-from casemetrics.sources import export_lines, parquet, tables
+from casemetrics.plans import countries, lines, linked, outbreaks, panel, population, snapshot, world
+from casemetrics.sources import case_files, export_lines, parquet, tables
 from casemetrics.workspace import run_dir
 
 
@@ -117,6 +117,17 @@ def state_drilldown_job(spark: SparkSession, data_dir: str, output_dir: str | No
         per_state.unpersist()
 
 
+def county_file_drilldown_job(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+    """Load a published county file and write the state drill-down made from it; returns the loaded rows.
+
+    Such files have no delivery times. Only the state, confirmed and deaths columns are required.
+    """
+    out = _out(spark, output_dir, "county_file_drilldown_job")
+    loaded = case_files.load_case_file(spark, csv_path, "county_reports", f"{out}/tables")
+    state_drilldown_job(spark, f"{out}/tables", out)
+    return loaded.drop("loaded_at")
+
+
 def text_death_pct_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Death percentage per country from the raw export lines parsed as plain text."""
     out = _out(spark, output_dir, "text_death_pct_job")
@@ -165,6 +176,18 @@ def country_indicators_job(spark: SparkSession, data_dir: str, output_dir: str |
     return parquet.write_and_read(countries.country_indicators(spark, data_dir), f"{out}/country_indicators")
 
 
+def country_history_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write one clean history per country: no missing days, and running totals that never fall."""
+    out = _out(spark, output_dir, "country_history_job")
+    return parquet.write_and_read(outbreaks.country_history(spark, data_dir), f"{out}/country_history")
+
+
+def forecast_backtest_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write how far past weekly forecasts were off, next to repeating the last week."""
+    out = _out(spark, output_dir, "forecast_backtest_job")
+    return parquet.write_and_read(outbreaks.forecast_backtest(spark, data_dir), f"{out}/forecast_backtest")
+
+
 STAGED_SNAPSHOT_SQL = f"""
 SELECT CAST(regexp_extract(file_name, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS DATE) AS export_date, country,
        COALESCE(confirmed, 0) AS confirmed, COALESCE(deaths, 0) AS deaths, COALESCE(recovered, 0) AS recovered,

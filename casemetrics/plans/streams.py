@@ -41,3 +41,10 @@ def county_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _paths(spark, "county_latest_stream")
     latest = feed_stream.stream_county_latest(spark, _feed_glob(data_dir), schema, table, checkpoint)
     return latest.select("uid", "admin2", "province_state", "report_date", "confirmed", "deaths", "loaded_at")
+
+
+def county_delivery_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's unbroken periods of deliveries, from the feed read as a stream."""
+    schema = tables.county_reports(spark, data_dir).schema
+    table, checkpoint = _paths(spark, "county_delivery_sessions_stream")
+    return feed_stream.stream_delivery_sessions(spark, _feed_glob(data_dir), schema, table, checkpoint)

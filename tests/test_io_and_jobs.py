@@ -229,14 +229,26 @@ def test_a_loaded_csv_file_feeds_the_analyses(spark, scratch):
         cli.main(["load", "world_days", path, f"{scratch}/tables"])
 
 
-def test_a_large_day_is_written_by_several_tasks(spark, scratch):
-    rows = spark.range(400_000).select(F.lit("2021-01-01").alias("day"), F.uuid().alias("text"))
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
-    try:
-        parquet.write_partitioned(rows, f"{scratch}/days", "day")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    assert len([f for f in os.listdir(f"{scratch}/days/day=2021-01-01") if f.endswith(".parquet")]) > 1
+def test_days_are_dealt_over_tasks_and_a_large_day_is_split(spark, scratch, monkeypatch):
+    large, small = F.lit("2021-01-01"), F.concat(F.lit("2021-02-"), F.lpad((F.col("id") % 28).cast("string"), 2, "0"))
+    rows = spark.range(5_600).select(F.when(F.col("id") < 2_800, large).otherwise(small).alias("day"), "id")
+    days = parquet.spread_by(rows, "day", task_rows=1_000)
+    tasks = days.withColumn("task", F.spark_partition_id()).groupBy("day").agg(F.count_distinct("task").alias("tasks"), F.count("*").alias("n")).collect()
+    assert sum(r.n for r in tasks) == 5_600 and len(tasks) == 29
+    assert {r.day: r.tasks for r in tasks if r.tasks > 1}.keys() == {"2021-01-01"}
+    parquet.write_partitioned(rows, f"{scratch}/days", "day")
+    assert len(os.listdir(f"{scratch}/days")) >= 29 and spark.read.parquet(f"{scratch}/days").count() == 5_600
+
+
+def test_a_county_file_without_delivery_times_gives_the_drilldown(spark, scratch):
+    """The file is made up for the test and has only the three columns that are needed."""
+    with open(f"{scratch}/counties.csv", "w", encoding="utf-8") as out:
+        out.write('Confirmed,Province_State,Deaths\n10,"North, Old",1\n5,"North, Old",\n7,South,0\n')
+    loaded = jobs.county_file_drilldown_job(spark, f"{scratch}/counties.csv", f"{scratch}/out")
+    assert "loaded_at" not in loaded.columns and loaded.where("uid is null and report_date is null").count() == 3
+    totals = {tuple(r) for r in spark.read.parquet(f"{scratch}/out/state_level_aggregation").collect()}
+    assert totals == {("North, Old", 15, 1), ("South", 7, 0)}
+    assert spark.read.parquet(f"{scratch}/out/state_skew_ratio").count() == 1
 
 
 def test_validation_writes_clean_and_quarantined_rows_once(spark, scratch):
