@@ -25,6 +25,7 @@ from casemetrics.llm import (
     urls,
     vector_search,
 )
+from casemetrics.operators.components import components
 
 DOCS = "doc_id long, text string, lang string, source string, hi string, component string, node long"
 
@@ -66,7 +67,7 @@ def plain_components(sets: dict[int, frozenset], percent: int) -> dict[int, int]
 def test_components_match_union_find(spark):
     pick = random.Random(5)
     edges = [(pick.randrange(300), pick.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(500, 560)]
-    found = graphs.components(spark.createDataFrame(edges, "a long, b long")).collect()
+    found = components(spark.createDataFrame(edges, "a long, b long")).collect()
     linked = {i: frozenset([i]) for e in edges if e[0] != e[1] for i in e}
     parent = {i: i for i in linked}
     for _ in range(len(linked)):
