@@ -3,7 +3,8 @@
 What a site repeats on its pages is found by hashing element subtrees and counting them per
 host; subtrees that stand on many pages of a host, for its size, are deleted. Elements whose tag,
 role or class says that they aren't part of the article go as well, as a menu or advert may stand on
-one page only. What holds most of a page's text is the page's own, however often the page is served.
+one page only. What holds most of a page's text is the page's own, however often the page is served,
+and whatever its class is called if the article or the page's heading stands in it.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from hashlib import blake2b
 from html import unescape
 from itertools import accumulate
 from types import MappingProxyType
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,7 +33,7 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|title|textarea|template|noscript|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*>"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^>"'])*+)>"""
+    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>"""
     r"|(?P<text>[^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
@@ -59,7 +61,11 @@ _ENDS = {
     "option": ({"option"}, {"select"}),
 } | {tag: ({"p"}, {"button", "td", "th", "table", "article", "main"}) for tag in _CLOSES_P}
 
-_NEVER = set("nav footer aside form button select dialog menu canvas object audio video head".split())
+_NEVER = set("nav footer aside button select dialog menu canvas object audio video head".split())
+#: Words of a class that tell an element's state, such as ``comments-open``, not what it is.
+_STATES = set("has no with open closed enabled disabled".split())
+#: What is related to an article's site, unlike, say, its section on related work.
+_RELATED = set("related articles content items links news pages posts stories topics videos box list wrapper".split())
 _ROLES = set("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 _READERS = set("comment comments disqus reply replies respond".split())
 _LAYOUT = set(
@@ -67,36 +73,78 @@ _LAYOUT = set(
     "nav navbar navigation breadcrumb breadcrumbs footer masthead share sharing social related newsletter subscribe popup modal".split()
 )
 
-_KEEP, _LAYOUT_DROP, _DROP = 0, 1, 2
+_KEPT, _DOUBTED, _DROPPED = 0, 1, 2
+#: Text outside the article must be so many times as long to count as the page's own.
+_OUTWEIGHS = 3
 
 
-def _verdict(tag: str, attributes: str, inherited: int, in_main: bool) -> int:
-    """Whether an element's text is kept; an article may stand inside a box named by the layout."""
-    if inherited == _DROP or tag in _NEVER or tag == "header" and not in_main:
-        return _DROP
+def _class_words(value: str) -> set[str]:
+    """The words of a class or id attribute that say what the element is."""
+    found: set[str] = set()
+    for name in value.strip("\"'").split():
+        words = {w.lower() for w in _WORD.findall(name)}
+        if not words & _STATES and not ("related" in words and words - _RELATED):
+            found |= words
+    return found
+
+
+def _verdict(tag: str, attributes: str, in_main: bool) -> int:
+    """What an element's tag, role and class say of its text: kept, doubted or dropped."""
+    if tag in _NEVER or tag == "header" and not in_main:
+        return _DROPPED
     words: set[str] = set()
     if "=" in attributes and tag not in ("html", "body"):
         for name, value in _ATTRIBUTE.findall(attributes):
             if name.lower() == "role":
                 if value.strip("\"'").lower() in _ROLES:
-                    return _DROP
+                    return _DROPPED
             else:
-                words |= {w.lower() for w in _WORD.findall(value)}
+                words |= _class_words(value)
     if words & _READERS:
-        return _DROP
-    if tag in ("article", "main"):
-        return _KEEP
-    return _LAYOUT_DROP if words & _LAYOUT else inherited
+        return _DROPPED
+    if tag in ("article", "main") or not (words & _LAYOUT or tag == "form"):
+        return _KEPT
+    return _DROPPED if tag in _INLINE else _DOUBTED
+
+
+class Block(NamedTuple):
+    """A block of text, whether it is in the article, and the elements around it whose names speak against them."""
+
+    in_main: bool
+    text: str
+    doubted: tuple[int, ...]
+
 
+class Element(NamedTuple):
+    """An open element; ``content`` is what its subtree's hash is made of, ``before`` the blocks before it."""
 
-def _without_templates(blocks: list[str], repeated: list[tuple[int, int, int]]) -> list[str]:
+    tag: str
+    dropped: bool
+    in_main: bool
+    doubted: tuple[int, ...]
+    content: list[str]
+    before: int
+
+
+def _own_blocks(blocks: list[Block], headed: set[int]) -> list[bool]:
+    """Which blocks are the page's: a doubted element must hold most of the text and a heading or the article."""
+    sizes: dict[int, int] = {}
+    for block in blocks:
+        for element in block.doubted:
+            sizes[element] = sizes.get(element, 0) + len(block.text)
+    total = sum(len(block.text) for block in blocks)
+    cleared = {element for element in headed if 2 * sizes.get(element, 0) > total}
+    return [cleared.issuperset(block.doubted) for block in blocks]
+
+
+def _without_templates(blocks: list[Block], repeated: list[tuple[int, int, int]]) -> list[Block]:
     """``blocks`` without the ``repeated`` stretches (first block, end, pages that have it).
 
     A stretch with more than half of the text stays, and of its parts those that stand on no more
     pages than it does: they are repeated only because the whole is.
     """
-    sizes = [0, *accumulate(map(len, blocks))]
-    kept: list[str] = []
+    sizes = [0, *accumulate(len(block.text) for block in blocks)]
+    kept: list[Block] = []
     done = 0
     own = [(len(blocks), 0)]  # the stretches around this one that stay: end, pages
     for low, high, pages in sorted(repeated, key=lambda r: (r[0], -r[1], r[2])):
@@ -115,48 +163,48 @@ def _without_templates(blocks: list[str], repeated: list[tuple[int, int, int]])
 def read_page(html: str, templates: Mapping[int, int] = MappingProxyType({})) -> tuple[list[str], list[int]]:
     """The text blocks of a page, and the hashes of its container subtrees outside the article.
 
-    On a page without an article, subtrees whose hash is in ``templates``, with the number of pages
-    that have it, are left out of the text unless they hold most of it.
+    On a page without an article, or with far more text beside it, subtrees whose hash is in
+    ``templates``, with the number of pages that have it, are left out of the text unless they hold most of it.
     """
-    blocks: list[tuple[bool, str]] = []
+    blocks: list[Block] = []
     hashes: list[int] = []
     repeated: list[tuple[int, int, int]] = []
     line: list[str] = []
-    # Open elements: tag, verdict, in article, content for the hash, blocks before it.
-    stack: list[tuple[str, int, bool, list[str], int]] = [("", _KEEP, False, [], 0)]
+    headed: set[int] = set()
+    stack = [Element("", False, False, (), [], 0)]
 
     def flush() -> None:
         text = " ".join(unescape("".join(line)).split())
         line.clear()
         if text:
-            blocks.append((stack[-1][2], text))
+            blocks.append(Block(stack[-1].in_main, text, stack[-1].doubted))
 
     def close() -> None:
-        tag, _, in_main, content, before = stack[-1]
-        if tag not in _INLINE:
+        if stack[-1].tag not in _INLINE:
             flush()
-        stack.pop()
-        if in_main:
+        element = stack.pop()
+        if element.in_main:
             return
-        if tag in _CONTAINERS:
-            code = int.from_bytes(blake2b("\0".join([tag, *content]).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+        content = element.content
+        if element.tag in _CONTAINERS:
+            code = int.from_bytes(blake2b("\0".join([element.tag, *content]).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
             hashes.append(code)
             if code in templates:
-                repeated.append((before, len(blocks), templates[code]))
+                repeated.append((element.before, len(blocks), templates[code]))
             content = [str(code)]
-        stack[-1][3].extend(content)
+        stack[-1].content.extend(content)
 
-    for token in _TOKEN.finditer(html):
+    for number, token in enumerate(_TOKEN.finditer(html)):
         if text := token["text"]:
-            if not stack[-1][2]:
-                stack[-1][3].append(text)
-            if stack[-1][1] == _KEEP:
+            if not stack[-1].in_main:
+                stack[-1].content.append(text)
+            if not stack[-1].dropped:
                 line.append(text)
         elif tag := token["tag"]:
             tag = tag.lower()
             if token["end"]:
-                if any(tag == entry[0] for entry in stack):
-                    while stack[-1][0] != tag:
+                if any(tag == element.tag for element in stack):
+                    while stack[-1].tag != tag:
                         close()
                     close()
                 elif tag == "p":
@@ -165,11 +213,11 @@ def read_page(html: str, templates: Mapping[int, int] = MappingProxyType({})) ->
             if tag in _ENDS:
                 ended, fence = _ENDS[tag]
                 for at in range(len(stack) - 1, 0, -1):
-                    if stack[at][0] in ended:
+                    if stack[at].tag in ended:
                         while len(stack) > at:
                             close()
                         break
-                    if stack[at][0] in fence:
+                    if stack[at].tag in fence:
                         break
             if tag in _VOID:
                 if tag == "hr":
@@ -180,15 +228,26 @@ def read_page(html: str, templates: Mapping[int, int] = MappingProxyType({})) ->
                 line.append(" ")
             elif tag not in _INLINE:
                 flush()
-            _, above, in_main, _, _ = stack[-1]
-            verdict = _verdict(tag, token["attributes"], above, in_main)
-            stack.append((tag, verdict, in_main or tag in ("article", "main") and verdict == _KEEP, [], len(blocks)))
+            above = stack[-1]
+            verdict = _DROPPED if above.dropped else _verdict(tag, token["attributes"], above.in_main)
+            article = tag in ("article", "main") and verdict == _KEPT
+            if article or tag == "h1" and verdict == _KEPT:
+                headed.update(above.doubted)
+            doubted = () if article else above.doubted + (number,) if verdict == _DOUBTED else above.doubted
+            stack.append(Element(tag, verdict == _DROPPED, above.in_main or article, doubted, [], len(blocks)))
     while len(stack) > 1:
         close()
     flush()
-    if any(in_main for in_main, _ in blocks):
-        return [text for in_main, text in blocks if in_main], hashes
-    return _without_templates([text for _, text in blocks], repeated), hashes
+
+    own = _own_blocks(blocks, headed)
+    place = [0, *accumulate(own)]
+    blocks = [block for block, kept in zip(blocks, own) if kept]
+    everything = _without_templates(blocks, [(place[low], place[high], pages) for low, high, pages in repeated if place[low] < place[high]])
+    article = [block.text for block in blocks if block.in_main]
+    beside = sum(len(block.text) for block in everything if not block.in_main)
+    if article and beside <= _OUTWEIGHS * sum(map(len, article)):
+        return article, hashes
+    return [block.text for block in everything], hashes
 
 
 def _subtree_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
