@@ -12,15 +12,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemetrics.workspace import cut_lineage
+from casemetrics.llm.best_scores import BestScores, growing_parts, search_parts
 
 BLOCK = 256
 #: Queries that are answered in one pass over the documents; every task gets their vectors.
 PASS_QUERIES = 8192
-_HELD = 400_000
 
 
 def _matrix(vectors: pa.Array, width: int = 0) -> np.ndarray:
@@ -38,71 +38,42 @@ def _exact_type(queries: np.ndarray, rows: np.ndarray) -> type:
     return np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
 
 
-def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Places of the ``k`` best entries of each query, best first and ties to the smaller id."""
-    order = np.lexsort((ids, -scores, query))
-    sorted_query = query[order]
-    nth = np.arange(len(order)) - np.searchsorted(sorted_query, sorted_query)
-    return order[nth < k]
-
-
-class _Search:
-    """The best entries that one task has met for the queries of a pass."""
-
-    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int):
-        self.ids, self.queries, self.k = ids, queries, k
-        self.least = np.full(len(ids), np.iinfo(np.int64).min)
-        self.held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        self.n_held = 0
-
-    def settle(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Keep the k best of each query and learn its k-th score."""
-        query, ids, scores = (np.concatenate(x) for x in zip(*self.held)) if self.held else (np.empty(0, np.int64),) * 3
-        kept = _best(query, ids, scores, self.k)
-        query, ids, scores = query[kept], ids[kept], scores[kept]
-        full = np.searchsorted(query, np.arange(len(self.ids)), "right") - np.searchsorted(query, np.arange(len(self.ids))) == self.k
-        self.least[full] = scores[np.searchsorted(query, np.flatnonzero(full), "right") - 1]
-        self.held, self.n_held = [(query, ids, scores)], len(query)
-        return query, ids, scores
-
-    def add(self, ids: np.ndarray, rows: np.ndarray) -> None:
-        width = max(self.queries.shape[1], rows.shape[1])
-        queries, rows = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (self.queries, rows))
-        kind = _exact_type(queries, rows)
-        queries, rows = queries.astype(kind), rows.astype(kind)
-        edges = np.arange(0, len(ids), BLOCK)
-        most, fewest = np.maximum.reduceat(rows, edges), np.minimum.reduceat(rows, edges)
-        bounds = np.maximum(queries, 0) @ most.T + np.minimum(queries, 0) @ fewest.T
-        order = np.argsort(-bounds, axis=1, kind="stable")
-        for turn in range(len(edges)):  # each query's next best block
-            blocks = order[:, turn]
-            open_ = np.take_along_axis(bounds, blocks[:, None], axis=1)[:, 0] >= self.least
-            if not open_.any():
-                break
-            for block in np.unique(blocks[open_]):
-                asking = np.flatnonzero(open_ & (blocks == block))
-                part = slice(edges[block], edges[block] + BLOCK)
-                scores = (queries[asking] @ rows[part].T).astype(np.int64)
-                q, d = np.nonzero((scores >= self.least[asking][:, None]) & (ids[part] != self.ids[asking][:, None]))
-                self.held.append((asking[q], ids[part][d], scores[q, d]))
-                self.n_held += len(q)
-                if self.n_held > _HELD:
-                    self.settle()
-            self.settle()
-
-
-def _search_batches(shared, k: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        search = _Search(*shared.value, k)
-        for batch in batches:
-            if len(batch):
-                search.add(batch.column(0).to_numpy(), _matrix(batch.column(1)))
-        query, ids, scores = search.settle()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(search.ids[query]), pa.array(ids), pa.array(scores)], names=["query_id", "vec_id", "score"]
-        )
-
-    return run
+def _add_best(best: BestScores, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
+    """Score some documents, block by block, for the queries whose k-th score a block can reach."""
+    width = max(queries.shape[1], rows.shape[1])
+    queries, rows = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (queries, rows))
+    kind = _exact_type(queries, rows)
+    queries, rows = queries.astype(kind), rows.astype(kind)
+    edges = np.arange(0, len(ids), BLOCK)
+    most, fewest = np.maximum.reduceat(rows, edges), np.minimum.reduceat(rows, edges)
+    bounds = np.maximum(queries, 0) @ most.T + np.minimum(queries, 0) @ fewest.T
+    order = np.argsort(-bounds, axis=1, kind="stable")
+    for turn in range(len(edges)):  # each query's next best block
+        blocks = order[:, turn]
+        open_ = np.take_along_axis(bounds, blocks[:, None], axis=1)[:, 0] >= best.least
+        if not open_.any():
+            break
+        for block in np.unique(blocks[open_]):
+            asking = np.flatnonzero(open_ & (blocks == block))
+            part = slice(edges[block], edges[block] + BLOCK)
+            scores = (queries[asking] @ rows[part].T).astype(np.int64)
+            q, d = np.nonzero((scores >= best.least[asking][:, None]) & (ids[part] != query_ids[asking][:, None]))
+            best.add(asking[q], ids[part][d], scores[q, d])
+        best.settle()
+
+
+def _search_batches(shared: Broadcast, k: int):
+    def with_limits(limits: Broadcast):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best = BestScores(limits.value, k)
+            for batch in batches:
+                if len(batch):
+                    _add_best(best, *shared.value, batch.column(0).to_numpy(), _matrix(batch.column(1)))
+            yield best.batch()
+
+        return run
+
+    return with_limits
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -115,13 +86,14 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     answered once, repeated rows of ``vectors`` stand as often as they do there.
 
     Each pass answers about PASS_QUERIES queries with one scan of ``vectors``, so neither side
-    has to fit into a task.
+    has to fit into a task. The scan begins with few rows, whose scores tell all tasks what the others have to reach.
     """
     spark = vectors.sparkSession
     whole = "vec_id is not null and embedding is not null and not exists(embedding, x -> x is null)"
     columns = [F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<long>").alias("embedding")]
     rows = vectors.where(whole).select(*columns)
     asked = queries.where(whole).select(*columns).dropDuplicates(["vec_id"])
+    parts = growing_parts(rows, "vector_search")
     passes = -(-asked.count() // PASS_QUERIES) or 1
     answers = []
     for turn in range(passes):
@@ -130,8 +102,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         ids = part[0].column(0).to_numpy() if part else np.empty(0, np.int64)
         matrix = _matrix(part[0].column(1)) if part else np.empty((0, 0), np.int64)
         shared = spark.sparkContext.broadcast((ids, matrix))
-        found = rows.mapInArrow(_search_batches(shared, k), "query_id long, vec_id long, score long")
-        answers.append(found if passes == 1 else cut_lineage(found))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best = reduce(DataFrame.union, answers).select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
-    return best.where(F.col("rank") <= k)
+        found = search_parts(parts, _search_batches(shared, k), len(ids), k)
+        names = spark.createDataFrame(pa.table({"query": np.arange(len(ids)), "query_id": ids}))
+        answers.append(found.join(names, "query").select("query_id", "rank", F.col("id").alias("vec_id"), "score"))
+    return reduce(DataFrame.union, answers)
