@@ -4,7 +4,10 @@ Short runs of an item's words lead to the documents and the places to look at, w
 alignment scores how much of the item stands there. An alignment that scores half of an item has
 at most half as many edits as the item has words, which is too few to break all of these runs: of
 nine or more words, three in a row stand within four words of the document, and of fewer, two in a
-row stand side by side. So every run counts, however many documents share it.
+row stand side by side.
+
+Of a longer item several runs always survive. As many but one are left out as seeds, those that
+documents have most often, so common phrases don't bring every item together with every document.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemetrics.llm.filters import key_filter, may_hold, only_keys
@@ -125,6 +128,30 @@ def _aligned(min_score: float):
     return run
 
 
+def spared_runs(words: Column, min_score: float) -> Column:
+    """How many of an item's runs may be left out, with one still standing in every leak.
+
+    A replaced or missing word costs two of the words that the score may lack and breaks three runs at
+    most; an added word costs one and breaks one. So an edit breaks 1.5 runs for each word it costs.
+    """
+    surviving = F.ceil(words - 2 - 1.5 * (1 - min_score) * words)
+    return F.when(words > SHORT_ITEM, F.greatest(surviving - 1, F.lit(0))).otherwise(0)
+
+
+def leak_places(seeds: DataFrame, grams: DataFrame, min_score: float) -> DataFrame:
+    """(doc_id, item_id, block): where in documents an item's rarest runs stand.
+
+    ``seeds`` has doc_id, gram and at, ``grams`` item_id, n, item_at and gram. ``block`` counts stretches as
+    long as the item from the document's start.
+    """
+    uses = seeds.groupBy("gram").agg(F.count("*").alias("uses"))
+    common_first = Window.partitionBy("item_id", "n").orderBy(F.desc("uses"), "gram", "item_at")
+    met = grams.join(uses, "gram").withColumn("nth", F.row_number().over(common_first))
+    rare = met.where(F.col("nth") > spared_runs(F.col("n"), min_score)).select("item_id", "n", "item_at", "gram")
+    block = F.greatest(F.floor((F.col("at") - F.col("item_at")) / F.col("n")), F.lit(0)).alias("block")
+    return seeds.join(rare, "gram").select("doc_id", "item_id", block).distinct()
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """(doc_id, item_id, score, end_word): each document that holds a benchmark item's words.
 
@@ -147,11 +174,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MI
 
     shared = key_filter(grams.select("gram").distinct())
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    seeds = texts.mapInArrow(_seed_batches(shared), "doc_id long, gram long, at long")
+    seeds = cut_lineage(texts.mapInArrow(_seed_batches(shared), "doc_id long, gram long, at long"))
     places = cut_lineage(
-        seeds.join(grams, "gram")
-        .select("doc_id", "item_id", F.greatest(F.floor((F.col("at") - F.col("item_at")) / F.col("n")), F.lit(0)).alias("block"))
-        .distinct()
+        leak_places(seeds, grams, min_score)
         .join(items.select("item_id", "words"), "item_id")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("item_id", "block", "words")).alias("places"))
