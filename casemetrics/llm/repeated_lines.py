@@ -3,6 +3,7 @@
 Every stretch of lines with at least ``min_words`` words gives a fingerprint: the smallest hash
 among its lines, together with the stretch's own. A fingerprint met before leads to its first
 place; from there the match is extended line by line in both directions, and the later copy goes.
+Lines that a later copy relies on stay, even where an earlier document has them within another passage.
 """
 
 from __future__ import annotations
@@ -21,39 +22,41 @@ from casemetrics.workspace import cut_lineage
 MIN_WORDS = 50
 
 
-def _fingerprints(lines: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and fingerprints of the shortest stretches with ``min_words`` words."""
+def _fingerprints(lines: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and fingerprints of the shortest stretches with ``min_words`` words."""
     total = np.concatenate([[0], np.cumsum(words)])
     ends = np.searchsorted(total, total[:-1] + min_words)
     starts = np.flatnonzero(ends < len(total))
     ends = ends[starts]
     if not len(starts):
-        return starts, lines[:0]
+        return starts, starts, lines[:0]
     edges = np.stack([starts, ends], axis=1).ravel()
     least = np.minimum.reduceat(np.append(lines, np.uint64(2**64 - 1)), edges)[::2]
-    return starts, mix(least + span_hashes(lines, starts, ends))
+    return starts, ends, mix(least + span_hashes(lines, starts, ends))
 
 
 def _line_batches(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines, starts, prints = [], [], []
+            lines, starts, ends, prints = [], [], [], []
             text = batch.column(1)
             for part, words in zip(tokens(text, LINE_ENDS), tokens(text, BLANKS)):
                 n_words = np.searchsorted(words.starts, part.ends) - np.searchsorted(words.starts, part.starts)
                 for low, high in zip(part.bounds[:-1], part.bounds[1:]):
                     lines.append(part.hashes[low:high])
-                    at, fingerprints = _fingerprints(lines[-1], n_words[low:high], min_words)
+                    at, until, fingerprints = _fingerprints(lines[-1], n_words[low:high], min_words)
                     starts.append(at)
+                    ends.append(until)
                     prints.append(fingerprints)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     list_column([x.view(np.int64) for x in lines], pa.int64()),
                     list_column(starts, pa.int32()),
+                    list_column(ends, pa.int32()),
                     list_column([x.view(np.int64) for x in prints], pa.int64()),
                 ],
-                names=["doc_id", "lines", "starts", "prints"],
+                names=["doc_id", "lines", "starts", "ends", "prints"],
             )
 
     return run
@@ -96,24 +99,29 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     A passage is a run of whole lines with at least ``min_words`` words; earlier means a smaller
     doc_id, or further up in the same document. ``removed`` numbers the lines to delete, counting
     from 0 and without empty ones; ``first_doc_ids`` lists the documents that keep the passages.
-    After deletion, no passage of that length stands twice. Letter case (A-Z) doesn't matter.
+    After deletion, every stretch of just ``min_words`` words or more that was repeated still stands whole
+    where it stood first. Parts of it may also stand elsewhere, where passages overlap. Letter case (A-Z)
+    doesn't matter.
 
     Rows without an id or text take no part. Repeated rows of one document count as one.
     """
     indexed = cut_lineage(
         docs.where("doc_id is not null and text is not null")
         .select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .mapInArrow(_line_batches(min_words), "doc_id long, lines array<long>, starts array<int>, prints array<long>")
+        .mapInArrow(_line_batches(min_words), "doc_id long, lines array<long>, starts array<int>, ends array<int>, prints array<long>")
         .dropDuplicates(["doc_id"])
     )
-    places = indexed.select("doc_id", F.explode(F.arrays_zip("starts", "prints")).alias("p")).select(
-        F.col("p.prints").alias("print"), "doc_id", F.col("p.starts").alias("start")
+    places = indexed.select("doc_id", F.explode(F.arrays_zip("starts", "ends", "prints")).alias("p")).select(
+        F.col("p.prints").alias("print"), "doc_id", F.col("p.starts").alias("start"), F.col("p.ends").alias("end")
     )
-    first = (
+    first = cut_lineage(
         places.groupBy("print")
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+        .agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("print", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
+        .select("print", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"), F.col("first.end").alias("first_end"))
+    )
+    relied_on = first.groupBy(F.col("first_doc_id").alias("doc_id")).agg(
+        F.array_distinct(F.flatten(F.collect_list(F.sequence("first_start", F.col("first_end") - 1)))).alias("relied_on")
     )
     matches = (
         places.join(first, "print")
@@ -122,7 +130,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .agg(F.collect_list(F.struct("start", "first_start")).alias("matches"))
     )
     lines = indexed.select("doc_id", "lines")
-    return (
+    removed = (
         matches.join(lines.toDF("first_doc_id", "first_lines"), "first_doc_id")
         .join(lines, "doc_id")
         .mapInArrow(_matched_lines, "doc_id long, first_doc_id long, removed array<int>")
@@ -132,6 +140,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             F.array_sort(F.collect_set("first_doc_id")).alias("first_doc_ids"),
         )
     )
+    gone = F.when(F.col("relied_on").isNull(), F.col("removed")).otherwise(F.array_except("removed", "relied_on"))
+    return removed.join(relied_on, "doc_id", "left").select("doc_id", gone.alias("removed"), "first_doc_ids").where("size(removed) > 0")
 
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
