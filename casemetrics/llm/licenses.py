@@ -3,11 +3,12 @@
 Every template (a known notice, or the short name of a licence) is indexed under its word with
 the highest inverse template frequency. A text's words are looked up there; each hit says where
 the template would begin, its other rare words must stand at their places from that point, and
-so must the template's key phrase.
+so must the template's key phrase. Where one template continues another, the longer one counts.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter
 from typing import NamedTuple
@@ -40,26 +41,54 @@ MENTIONS = [
 ]
 
 #: Opening words of common notices, in the form in which they are published.
-NOTICES = [
+PUBLISHED = [
     Template("agpl", "under the terms of the gnu affero general public license", "gnu affero general public license"),
     Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use in source and binary forms"),
     Template("bsl", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software", "to any person or organization obtaining a copy"),
-    Template("cc-by-nc", "cc by nc", "cc by nc"),
-    Template("cc-by-nd", "cc by nd", "cc by nd"),
-    Template("cc-by-sa", "cc by sa", "cc by sa"),
-    Template("cc-by", "licensed under a creative commons attribution", "creative commons attribution"),
-    Template("cc0", "cc0 1 0 universal", "cc0 1 0"),
+    Template("cc-by", "creative commons attribution", "creative commons attribution"),
+    Template("cc0", "cc0 1 0", "cc0 1 0"),
     Template("epl", "under the terms of the eclipse public license", "eclipse public license"),
-    Template("gpl-2.0", "gnu general public license version 2", "gnu general public license version 2"),
-    Template("gpl-3.0", "gnu general public license version 3", "gnu general public license version 3"),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee is hereby granted"),
+    Template("isc", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted", "with or without fee is hereby granted"),
     Template("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "to any person obtaining a copy of this software"),
     Template("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
     Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 ]
 
+#: What may stand between the name of the GNU General Public License and its version's number.
+GPL_VERSION = ["version", "v", "as published by the free software foundation version", "as published by the free software foundation either version"]
+
+#: Short and written-out names of what a Creative Commons Attribution licence may ask for besides.
+CC_TERMS = {
+    "nc": ["noncommercial", "non commercial"],
+    "nd": ["noderivatives", "noderivs", "no derivatives", "no derivs"],
+    "sa": ["sharealike", "share alike"],
+}
+CC_KINDS = [("nc",), ("nd",), ("sa",), ("nc", "nd"), ("nc", "sa")]
+
+#: How licence identifiers in source files begin, and the label each stands for.
+SPDX = {
+    "agpl 3 0": "agpl", "apache 2 0": "apache-2.0", "bsd 2 clause": "bsd", "bsd 3 clause": "bsd", "bsl 1 0": "bsl", "epl 1 0": "epl",
+    "epl 2 0": "epl", "gpl 2 0": "gpl-2.0", "gpl 3 0": "gpl-3.0", "isc": "isc", "lgpl 2 1": "lgpl", "lgpl 3 0": "lgpl", "mit": "mit",
+    "mpl 2 0": "mpl", "unlicense": "unlicense",
+}
+
+
+def _notices() -> list[Template]:
+    """PUBLISHED, and all forms of the notices that come in several versions."""
+    forms = [(f"gpl-{n}.0", f"gnu general public license {between} {n}") for n in (2, 3) for between in GPL_VERSION]
+    for kind in CC_KINDS:
+        label = "-".join(["cc-by", *kind])
+        forms.append((label, label.replace("-", " ")))
+        forms += [(label, " ".join(["creative commons attribution", *names])) for names in itertools.product(*[CC_TERMS[term] for term in kind])]
+    forms += [(label, f"spdx license identifier {name}") for name, label in SPDX.items()]
+    return PUBLISHED + [Template(label, text, text) for label, text in forms]
+
+
+NOTICES = _notices()
+
 
 def _rare_places(templates: list[Template]) -> list[list[int]]:
     """For each template, the places of its words with the highest inverse frequency, rarest first."""
@@ -69,6 +98,11 @@ def _rare_places(templates: list[Template]) -> list[list[int]]:
     return [sorted(range(len(text)), key=lambda i: (-idf[text[i]], i))[:RARE_WORDS] for text in texts]
 
 
+def _continuations(template: Template, templates: list[Template]) -> list[str]:
+    """What follows ``template`` in longer notices that begin with it; a mere name counts everywhere."""
+    return [] if template.mention else [t.text[len(template.text) + 1 :] for t in templates if t.text.startswith(template.text + " ")]
+
+
 def _words(text: str) -> Column:
     return F.array(*[F.lit(word) for word in text.split()])
 
@@ -78,7 +112,8 @@ def find_licenses(docs: DataFrame, templates: list[Template] | None = None) -> D
 
     ``places`` lists every template found, in word order: label, first (the word where it begins,
     from 0), mention, and agreement, the share of the template's words that stand there. Templates
-    are MENTIONS and NOTICES unless given. Letter case (A-Z) and punctuation don't matter. A null
+    are MENTIONS and NOTICES unless given. A notice that goes on as a longer one counts as that one
+    only; names are always told. Letter case (A-Z) and punctuation don't matter. A null
     or empty text has no words and no places.
     """
     templates = MENTIONS + NOTICES if templates is None else templates
@@ -95,6 +130,7 @@ def find_licenses(docs: DataFrame, templates: list[Template] | None = None) -> D
             F.lit(key_at).alias("key_at"),
             _words(template.key).alias("key"),
             _words(template.text).alias("words"),
+            F.array(*[_words(more) for more in _continuations(template, templates)]).cast("array<array<string>>").alias("longer"),
         )
         index.setdefault(text[places[0]], []).append(entry)
     postings = F.create_map(*[part for word, entries in index.items() for part in (F.lit(word), F.array(*entries))])
@@ -117,7 +153,8 @@ def find_licenses(docs: DataFrame, templates: list[Template] | None = None) -> D
             entries,
             lambda e: (hit - e["at"] + e["key_at"] >= 0)
             & F.forall(e["rare"], lambda r: F.coalesce(F.get("words", F.greatest(hit - e["at"] + r["at"], F.lit(0))) == r["word"], F.lit(False)))
-            & stands(F.col("words"), hit - e["at"] + e["key_at"], e["key"]),
+            & stands(F.col("words"), hit - e["at"] + e["key_at"], e["key"])
+            & ~F.exists(e["longer"], lambda more: stands(F.col("words"), hit - e["at"] + F.size(e["words"]), more)),
         )
         return F.transform(fitting, lambda e: place(hit - e["at"], e))
 
