@@ -201,15 +201,38 @@ def test_forward_sums_all_segmentations():
     import numpy as np
     import pyarrow as pa
 
-    pieces = {"a": 0.2, "b": 0.1, "ab": 0.3, "ba": 0.15, "aba": 0.25}
-    keys = np.array(sorted(int.from_bytes(p.encode(), "big") for p in pieces))
-    p = np.array([pieces[int(k).to_bytes(3, "big").lstrip(b"\0").decode()] for k in keys])[:, None]
+    chances = {" ": 0.1, " a": 0.2, "a": 0.2, "b": 0.1, "ab": 0.3, "ba": 0.15, "aba": 0.25, " abababa": 0.01}
+    log_p = np.log([chances[p] for p in sorted(chances)])[:, None]
+    model = language.Model(["x"], language.number_pieces(p.encode() for p in chances), log_p)
 
     def total(word: str) -> float:
-        return 1.0 if not word else sum(v * total(word[len(k) :]) for k, v in pieces.items() if word.startswith(k))
+        return 1.0 if not word else sum(v * total(word[len(k) :]) for k, v in chances.items() if word.startswith(k))
 
-    found = language.text_scores(pa.array(["abab ba", "", "aba"]), language.Model(["x"], keys, p))
-    assert found[:, 0] == pytest.approx([np.log(total("abab")) + np.log(total("ba")), 0, np.log(total("aba"))])
+    found = language.text_scores(pa.array(["abab ba", "", "aba", "abababab, abab"]), model)
+    expected = [np.log(total(" abab")) + np.log(total(" ba")), 0, np.log(total(" aba")), np.log(total(" abababab")) + np.log(total(" abab"))]
+    assert found[:, 0] == pytest.approx(expected)
+    halves = language.text_scores(pa.array(["b" * 5_000, "b" * 10_000]), model)[:, 0] - np.log(0.1)
+    assert halves[1] == pytest.approx(2 * halves[0])
+
+
+def test_piece_counts_match_all_segmentations():
+    """One step of the fitting against a plain walk over every segmentation."""
+    import numpy as np
+    import pyarrow as pa
+
+    names = sorted([" ", " a", "a", "b", "ab", "ba", "aba"])
+
+    def ways(word: str) -> list[list[str]]:
+        return [[]] if not word else [[k, *rest] for k in names if word.startswith(k) for rest in ways(word[len(k) :])]
+
+    counts = dict.fromkeys(names, 0.01)
+    for word in ["abab", "ba", "abab"]:
+        chance = {tuple(way): len(names) ** -float(len(way)) for way in ways(f" {word}")}
+        for way, p in chance.items():
+            for piece in way:
+                counts[piece] += p / sum(chance.values())
+    found = language.fit_pieces(pa.array(["abab ba", "abab"]), language.number_pieces(n.encode() for n in names), rounds=1)
+    assert np.exp(found[:, 0]) == pytest.approx([counts[n] / sum(counts.values()) for n in names])
 
 
 def test_licences(spark):
@@ -224,6 +247,53 @@ def test_licences(spark):
     assert sorted(found[5][1]) == [("apache", 3, True), ("apache-2.0", 0, False)]
 
 
+GNU = "you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+STANDARD_NOTICES = [
+    (GNU.format("", 3), "gpl,gpl-3.0"), (GNU.format("", 2), "gpl,gpl-2.0"), (GNU.format("Lesser ", "2.1"), "lgpl"), (GNU.format("Affero ", 3), "agpl"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "cc-by-sa"),
+    ("licensed under the Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License", "cc-by-nc-nd"),
+    ("licensed under the Creative Commons Attribution-Non Commercial License", "cc-by-nc"),
+    ("Text is available under CC BY-NC-SA 4.0", "cc-by,cc-by-nc-sa"), ("CC BY 4.0", "cc-by"), ("CC0 1.0 Universal", "cc0"),
+    ("SPDX-License-Identifier: Apache-2.0", "apache-2.0"), ("// SPDX-License-Identifier: GPL-2.0-only", "gpl-2.0"), ("SPDX-License-Identifier: BSD-3-Clause", "bsd"),
+    ("Licensed under the Apache License, Version 2.0 (the License)", "apache,apache-2.0"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided", "isc"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "mit"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that", "bsd"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ("The version 3 of the general license was published by the foundation", ""),
+]
+
+
+def test_standard_notices_get_their_own_label(spark):
+    docs = table(spark, [(i, text, None, None) for i, (text, _) in enumerate(STANDARD_NOTICES)])
+    found = {r.doc_id: ",".join(sorted({p.label for p in r.places})) for r in licenses.find_licenses(docs).collect()}
+    assert [found[i] for i in range(len(found))] == [labels for _, labels in STANDARD_NOTICES]
+
+
+def test_licences_match_plain_search(spark):
+    """Texts strung together from parts of templates, against a search for every whole template."""
+    pick, templates = random.Random(8), licenses.MENTIONS + licenses.NOTICES
+    short = [t for t in templates if t.text == t.key]
+
+    def part() -> str:
+        words = pick.choice(short).text.split()
+        return " ".join(words[: pick.choice([len(words), len(words), pick.randint(1, len(words))])])
+
+    texts = [" ".join(part() for _ in range(12)) for _ in range(60)]
+
+    def plain(text: str) -> list[tuple]:
+        words, places = text.split(), []
+        for at in range(len(words)):
+            here = [t for t in short if words[at : at + len(t.text.split())] == t.text.split()]
+            places += [(t.label, at, t.mention) for t in here if t.mention or not any(o.text.startswith(t.text + " ") for o in here)]
+        return sorted(places)
+
+    found = licenses.find_licenses(table(spark, [(i, text, None, None) for i, text in enumerate(texts)]), short).collect()
+    assert {r.doc_id: sorted((p.label, p.first, p.mention) for p in r.places) for r in found} == {i: plain(t) for i, t in enumerate(texts)}
+
+
 def test_url_rules_match_plain_search(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.net", "/en/old", "block"), ("org", "/fr/", "allow"), ("a.org", "/", "block")]
     pick = random.Random(2)
