@@ -44,12 +44,17 @@ def may_hold(bits: bytes, keys: np.ndarray) -> np.ndarray:
     return ((table[one >> 3] >> (one & 7) & 1) & (table[two >> 3] >> (two & 7) & 1)).astype(bool)
 
 
-def only_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """``rows`` whose ``column``, a long without nulls, is in ``keys``; the others aren't shuffled."""
+def possible_rows(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``column``, a long without nulls, isn't in ``keys``; no shuffle."""
     shared, at = key_filter(keys), rows.columns.index(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(may_hold(shared.value, batch.column(at).to_numpy().view(np.uint64))))
 
-    return rows.mapInArrow(run, rows.schema).join(keys.toDF(column), column, "left_semi")
+    return rows.mapInArrow(run, rows.schema)
+
+
+def only_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """``rows`` whose ``column``, a long without nulls, is in ``keys``; most others aren't shuffled."""
+    return possible_rows(rows, column, keys).join(keys.toDF(column), column, "left_semi")

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -170,3 +171,31 @@ def test_every_repeated_passage_stands_whole_somewhere(spark):
     assert {s for t in texts for s in stretches(t)} - kept <= {s for s, n in Counter(s for t in texts for s in stretches(t)).items() if n == 1}
     assert left[0] == [pool[9]] * len(left[0]) and sum(len(x.split()) for x in left[0]) >= 50 > sum(len(x.split()) for x in left[0][1:])
     assert sum(len(t) for t in left.values()) < sum(len(texts[i]) for i in left) / 1.3
+
+
+def test_equal_windows_select_equal_lines():
+    pick = random.Random(11)
+    for _ in range(300):
+        n = pick.randint(0, 12)
+        lines, sizes = [pick.randrange(6) for _ in range(n)], [pick.randint(0, 30) for _ in range(n)]
+        expected = []
+        for low in range(n):
+            high = next((h for h in range(low, n + 1) if sum(sizes[low:h]) >= 50), None)
+            if high:
+                expected.append((low, high, min(range(low, high), key=lambda i: (lines[i], -i))))
+        found = repeated_lines.windows(np.array(lines, dtype=np.uint64), np.array(sizes, dtype=np.int64), 50)
+        assert list(zip(*(x.tolist() for x in found))) == expected
+
+
+def test_texts_under_one_id_lose_their_own_lines_only(spark):
+    one, two = " ".join(words(21, 60)), " ".join(words(22, 60))
+    docs = table(spark, [(1, one, None, None), (2, f"a\n{one}", None, None), (2, f"b\nc\n{two}\n{one}", None, None), (2, f"a\n{one}", None, None)])
+    found = [(r.doc_id, r.text, r.first_doc_ids) for r in repeated_lines.without_repeated_lines(docs).collect()]
+    assert sorted(found) == [(2, "a", [1]), (2, "a", [1]), (2, f"b\nc\n{two}", [1])]
+
+
+def test_long_texts_of_equal_lines_shrink_to_one_passage(spark):
+    line = " ".join(words(23, 10))
+    docs = table(spark, [(1, "\n".join([line] * 3000), None, None), (2, "\n".join([line] * 2000), None, None)])
+    left = {r.doc_id: r.text.count(line) for r in repeated_lines.without_repeated_lines(docs).collect()}
+    assert left == {1: 5, 2: 0}
