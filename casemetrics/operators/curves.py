@@ -32,6 +32,13 @@ def _farthest(curves: DataFrame, centres: list[list[float]]) -> list[float] | No
     return curves.select(away.alias("away"), "curve").where("away > 0").agg(F.max_by("curve", F.struct("away", "curve"))).first()[0]
 
 
+def filled_up(curves: DataFrame, centres: list[list[float]], groups: int) -> list[list[float]]:
+    """``centres`` and, up to ``groups``, the curves farthest from all others so far."""
+    while len(centres) < groups and (curve := _farthest(curves, centres)):
+        centres = [*centres, curve]
+    return centres
+
+
 def group_curves(curves: DataFrame, groups: int) -> DataFrame:
     """Add ``curve_group`` (from 1, largest first) and ``distance`` to ``curves``.
 
@@ -42,9 +49,7 @@ def group_curves(curves: DataFrame, groups: int) -> DataFrame:
     """
     curves = cut_lineage(curves)
     start = curves.agg(F.min("curve")).first()[0]
-    centres = [start] if start else []
-    while centres and len(centres) < groups and (curve := _farthest(curves, centres)):
-        centres.append(curve)
+    centres = filled_up(curves, [start], groups) if start else []
 
     members = curves.withColumn("_group", F.lit(None).cast("int")).withColumn("distance", F.lit(None).cast("double"))
     misplaced = bool(centres)
@@ -52,8 +57,8 @@ def group_curves(curves: DataFrame, groups: int) -> DataFrame:
         placed = curves.withColumn("_group", _nearest(_distances("curve", centres)))
         mean = F.array(*[F.avg(F.get("curve", F.lit(i))) for i in range(len(start))])
         means = [row["mean"] for row in placed.groupBy("_group").agg(mean.alias("mean")).orderBy("_group").collect()]
-        if len(means) < len(centres):  # a group has lost all its members: a new one starts far from the others
-            centres = [*means, _farthest(curves, means)]
+        if len(means) < len(centres):  # groups that lost all their members start anew, far from the others
+            centres = filled_up(curves, means, len(centres))
             continue
         # Groups are numbered without gaps here, so the means stand in their order.
         centres = means

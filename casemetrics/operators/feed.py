@@ -53,6 +53,27 @@ def state_daily_totals(current: DataFrame) -> DataFrame:
     )
 
 
+def county_sketches(feed: DataFrame, log_size: int = 12) -> DataFrame:
+    """Per state and report date, a HyperLogLog sketch (``2 ** log_size`` buckets) of its reporting counties.
+
+    Sketches of single days can be stored and merged later, for any span of days, without the feed.
+    """
+    return feed.groupBy("province_state", "report_date").agg(F.hll_sketch_agg("uid", log_size).alias("counties"))
+
+
+def counties_within(sketches: DataFrame, days: int) -> DataFrame:
+    """Per state and day, about how many counties reported in the ``days`` days up to it.
+
+    Each stored day counts towards the spans that end on it or up to ``days - 1`` days later, but
+    not after the last stored day. Spans in which a state reported nothing have no row.
+    """
+    last = F.least(F.date_add("report_date", days - 1), sketches.agg(F.max("report_date")).scalar())
+    spans = sketches.select("province_state", F.explode(F.sequence("report_date", last)).alias("last_day"), "counties")
+    return spans.groupBy("province_state", "last_day").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("counties")).alias("approx_counties")
+    )
+
+
 def with_lateness_limit(feed: DataFrame, max_days_late: int = 14) -> DataFrame:
     """Rows delivered before 00:00 UTC of ``report_date + max_days_late + 1``; later ones drop."""
     return feed.filter(F.unix_micros("loaded_at") < utc_midnight_after("report_date", max_days_late + 1))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casemetrics.functions import ratio, utc_day
 from casemetrics.operators import aggregates, feed as feed_ops, ranking, windows
-from casemetrics.sources import tables
+from casemetrics.sources import parquet, tables
 from casemetrics.streaming import feed_stream
 from casemetrics.workspace import run_dir
 
@@ -199,6 +199,17 @@ def approx_distinct_counties_by_state(spark: SparkSession, data_dir: str, log_si
     return rows.groupBy("province_state").agg(F.hll_sketch_estimate(F.hll_sketch_agg("uid", log_size)).alias("approx_counties"))
 
 
+def county_distinct_span(spark: SparkSession, data_dir: str, days: int = 28, sketches_dir: str | None = None) -> DataFrame:
+    """Per state and day, about how many different counties reported in the last ``days`` days.
+
+    The feed is read once, into small daily sketches that are written to ``sketches_dir`` (a new run folder
+    when none is given); spans of any other length can be counted from them with ``operators.feed.counties_within``.
+    """
+    rows = tables.county_reports(spark, data_dir, ["province_state", "report_date", "uid"])
+    path = sketches_dir or run_dir(spark, "county_sketches")
+    return feed_ops.counties_within(parquet.write_and_read(feed_ops.county_sketches(rows), path), days)
+
+
 def county_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """County-days of the current feed whose figures are unusual for the county and its state.
 

@@ -306,7 +306,7 @@ def region_weekly_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     Country-weeks are summed first, so counting reporting countries needs no distinct
     aggregate; every step is a partial-then-final aggregation.
     """
-    rows = distinct_panel(spark, data_dir, ["report_date", "country", "who_region", "new_cases", "new_deaths"])
+    rows = tables.country_days(spark, data_dir, ["report_date", "country", "who_region", "new_cases", "new_deaths"]).distinct()
     per_country = rows.groupBy("who_region", week_start("report_date").alias("week_start"), "country").agg(
         F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths")
     )
@@ -328,7 +328,7 @@ FROM d GROUP BY ALL
 
 def region_weekly_death_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per health region and week (from Monday), reported new deaths per 100 reported new cases."""
-    rows = distinct_panel(spark, data_dir, ["report_date", "country", "who_region", "new_cases", "new_deaths"])
+    rows = tables.country_days(spark, data_dir, ["report_date", "country", "who_region", "new_cases", "new_deaths"]).distinct()
     sums = rows.groupBy("who_region", week_start("report_date").alias("week_start")).agg(
         F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths")
     )

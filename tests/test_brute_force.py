@@ -96,6 +96,22 @@ def test_approx_distinct_counties_within_five_percent(spark, folder):
         assert abs(got[state] - n) <= math.ceil(0.05 * n)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("days", [1, 28])
+def test_distinct_counties_within_spans(spark, folder, days):
+    rows = table(folder, "county_reports")[["province_state", "report_date", "uid"]].drop_duplicates()
+    last, exact = rows.report_date.max(), {}
+    for r in rows.itertuples(index=False):
+        for later in range(days):
+            if (end := r.report_date + dt.timedelta(later)) <= last:
+                exact.setdefault((r.province_state, end), set()).add(r.uid)
+    found = feed.county_distinct_span(spark, os.path.join(data_root(), folder), days).collect()
+    got = {(r.province_state, r.last_day): r.approx_counties for r in found}
+    assert len(found) == len(got) and set(got) == set(exact)
+    for key, uids in exact.items():
+        assert abs(got[key] - len(uids)) <= math.ceil(0.08 * len(uids))
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_approx_death_pct_quantiles_rank_error(spark, folder):
     days = table(folder, "country_days").drop_duplicates()

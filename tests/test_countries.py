@@ -10,7 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from casemetrics.operators.curves import group_curves
+from casemetrics.operators.curves import filled_up, group_curves
 from casemetrics.plans import countries, jobs
 from tests.conftest import assert_same_rows, data_root, spark_rows
 
@@ -109,3 +109,9 @@ def test_few_different_curves_give_few_groups(spark, different):
     got = {r.name: (r.curve_group, r.distance) for r in group_curves(table, 5).collect()}
     assert got.keys() == curves.keys()
     check_groups(curves, got, 5)
+
+
+def test_all_lost_groups_start_anew(spark):
+    table = spark.createDataFrame([([i / 10, 1 - i / 10],) for i in (0, 1, 5, 9, 10)], "curve array<double>")
+    assert filled_up(table, [[0.5, 0.5]], 3) == [[0.5, 0.5], [1.0, 0.0], [0.0, 1.0]]
+    assert len(filled_up(table, [[0.5, 0.5]], 9)) == 5
