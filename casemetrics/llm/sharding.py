@@ -2,7 +2,8 @@
 
 Balanced label propagation: documents start evenly spread, and in each round those with links
 ask for the shard where most of the neighbours they follow are. A shard takes in no more than its
-quota; who finds no room goes where there is some, next to its likes.
+quota, small groups first, so that a group too large for a shard parts no other; who finds no room
+goes where there is some, next to its likes.
 """
 
 from __future__ import annotations
@@ -23,10 +24,10 @@ def _quotas(total: int, shards: int) -> list[int]:
 def _dealt(wishes: DataFrame, quotas: list[int]) -> DataFrame:
     """(node, shard): every shard gets its quota, first of those that wish for it.
 
-    ``wishes`` has node, wish (a shard, or -1 for any), rank (lower ones are served first) and
-    leader (nodes with the same one stay together).
+    ``wishes`` has node, wish (a shard, or -1 for any), rank (lower ones are served first), followers
+    (of the node's leader; nodes with fewer come first) and leader (nodes with the same one stay together).
     """
-    placed = graphs.numbered(wishes, "wish", [F.col("rank"), F.col("leader"), F.col("node")], "nth")
+    placed = graphs.numbered(wishes, "wish", [F.col("rank"), F.col("followers"), F.col("leader"), F.col("node")], "nth")
     asked = {row["wish"]: row["n"] for row in wishes.groupBy("wish").agg(F.count("*").alias("n")).collect()}
     # Those left over take the free places in order: first those without a wish, then each shard's.
     over = [asked.get(shard, 0) - quota for shard, quota in enumerate(quotas)]
@@ -60,22 +61,25 @@ def propagate(nodes: DataFrame, links: DataFrame, shards: int, rounds: int = ROU
     follows = cut_lineage(
         links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).where("near < node").distinct()
     )
-    followed = follows.select(F.col("near").alias("node")).distinct().withColumn("followed", F.lit(True))
+    followed = cut_lineage(follows.groupBy("near").agg(F.count("*").alias("followers")))
     for _ in range(rounds):
         votes = (
-            follows.join(placed.toDF("near", "there"), "near").groupBy("node", "there").agg(F.count("*").alias("n"), F.min("near").alias("leader"))
+            follows.join(placed.toDF("near", "there").join(followed, "near"), "near")
+            .groupBy("node", "there")
+            .agg(F.count("*").alias("n"), F.min("near").alias("leader"), F.min("followers").alias("followers"))
         )
         choice = votes.groupBy("node").agg(
-            F.max_by("there", F.struct("n", F.negative("there"))).alias("there"), F.min("leader").alias("leader")
+            F.max_by("there", F.struct("n", F.negative("there"))).alias("there"), F.min("leader").alias("leader"), F.min("followers").alias("followers")
         )
         wishes = (
             placed.join(choice, "node", "left")
-            .join(followed, "node", "left")
+            .join(followed.select(F.col("near").alias("node"), F.lit(True).alias("followed")), "node", "left")
             .select(
                 "node",
                 "shard",
                 F.coalesce("there", F.when(F.col("followed"), F.col("shard")), F.lit(-1)).alias("wish"),
                 F.when(F.col("there").isNull(), 0).otherwise(1).alias("rank"),
+                F.coalesce("followers", F.lit(0)).alias("followers"),
                 F.coalesce("leader", "node").alias("leader"),
             )
         )

@@ -378,3 +378,13 @@ def test_shards_are_even_and_keep_copies_together(spark):
         ids = {i for i, t, _, _ in rows if t == text}
         assert len({r.shard for r in found if r.doc_id in ids}) == 1
     assert sharding.shard_documents(table(spark, []), shards=4).count() == 0
+
+
+def test_a_group_too_large_for_a_shard_parts_no_other(spark):
+    pick = random.Random(12)
+    texts = ["same"] * 300 + [f"pair {i // 2}" for i in range(200)] + [f"alone {i}" for i in range(100)]
+    pick.shuffle(texts)
+    found = sharding.shard_documents(table(spark, [(i, t, None, None) for i, t in enumerate(texts)]), shards=4).collect()
+    assert [sum(r.shard == s for r in found) for s in range(4)] == [150] * 4
+    shards = {t: {r.shard for r in found if texts[r.doc_id] == t} for t in set(texts)}
+    assert {t for t, s in shards.items() if len(s) > 1} == {"same"}
