@@ -10,7 +10,7 @@ from tests.conftest import plan_text
 from tests.test_streaming import make_feed
 
 
-@pytest.mark.parametrize("query", [feed.county_reporting_gaps, feed.revision_report])
+@pytest.mark.parametrize("query", [feed.county_reporting_gaps, feed.revision_report, feed.current_feed, feed.county_weekly_change])
 def test_tasks_grow_in_number_with_the_feed(spark, scratch, monkeypatch, query):
     monkeypatch.setattr(feed_ops, "TASK_ROWS", 3)
     rows = make_feed()
