@@ -25,10 +25,18 @@ from casemetrics.operators import feed as feed_ops
 #: Micro-batches after which a stream folds its table.
 FOLD_EVERY = 100
 
+#: Bytes of feed files that a micro-batch takes, about.
+BATCH_BYTES = 256 * 1024 * 1024
 
-def feed_source(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
-    """The feed files under ``source`` (a folder or a glob) as a stream, a few files per batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+
+def feed_source(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed files under ``source`` (a folder or a glob) as a stream.
+
+    A micro-batch takes ``max_files_per_trigger`` files or, by default, as many as ``BATCH_BYTES`` hold,
+    so that a backlog of many small files doesn't cost a micro-batch for each.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    return spark.readStream.schema(schema).option(*limit).parquet(source)
 
 
 def store_delivery(rows: DataFrame, table_path: str, delivery: int) -> None:
@@ -101,7 +109,7 @@ def _maintain(
     schema: StructType,
     table_path: str,
     checkpoint: str,
-    max_files_per_trigger: int,
+    max_files_per_trigger: int | None,
     wait: bool,
     every: str | None,
     reduce: Callable[[DataFrame], DataFrame],
@@ -125,7 +133,7 @@ def upsert_county_days(
     schema: StructType,
     table_path: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     wait: bool = True,
     every: str | None = None,
 ):
@@ -157,7 +165,7 @@ def stream_state_totals(
     table_path: str,
     checkpoint: str,
     max_days_late: int = 14,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     wait: bool = True,
     every: str | None = None,
 ):
@@ -187,7 +195,7 @@ def stream_county_latest(
     schema: StructType,
     table_path: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     wait: bool = True,
     every: str | None = None,
 ):
@@ -214,7 +222,7 @@ def stream_delivery_sessions(
     table_path: str,
     checkpoint: str,
     silence: str = "36 hours",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     wait: bool = True,
     every: str | None = None,
 ):

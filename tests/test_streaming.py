@@ -228,3 +228,10 @@ def test_continuous_trigger_keeps_the_table_current(spark, feed_pdf):
     got = feed_stream.county_days(spark, table, schema)
     expected = feed_ops.current_view(batch_feed(spark, landing)).select(*schema.fieldNames())
     assert_same_rows(spark_rows(got), spark_rows(expected), got.columns)
+
+
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, feed_pdf):
+    landing, table, checkpoint = new_dirs()
+    land(feed_pdf, landing)
+    feed_stream.stream_county_latest(spark, landing, batch_feed(spark, landing).schema, table, checkpoint)
+    assert [d for d in os.listdir(table) if d.startswith("delivery=")] == ["delivery=0"]
