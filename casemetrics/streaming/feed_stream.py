@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from casemetrics.operators import feed as feed_ops
 
-#: Micro-batches after which a stream folds its table.
+#: Micro-batches after which a stream first folds its table; it folds again whenever their number has doubled.
 FOLD_EVERY = 100
 
 #: Bytes of feed files that a micro-batch takes, about.
@@ -119,7 +119,9 @@ def _maintain(
     def apply(batch: DataFrame, batch_id: int) -> None:
         store_delivery(reduce(batch).select(*schema.fieldNames()), table_path, batch_id)
         after(batch, batch_id)
-        if (batch_id + 1) % FOLD_EVERY == 0:
+        # Each fold rewrites the table. Folding at doubled numbers rewrites each row a few times at most.
+        folds, rest = divmod(batch_id + 1, FOLD_EVERY)
+        if rest == 0 and folds & (folds - 1) == 0:
             fold(spark, table_path, schema, batch_id, reduce)
 
     stream = feed_source(spark, source, schema, max_files_per_trigger)

@@ -235,3 +235,11 @@ def test_a_backlog_of_small_files_is_one_micro_batch(spark, feed_pdf):
     land(feed_pdf, landing)
     feed_stream.stream_county_latest(spark, landing, batch_feed(spark, landing).schema, table, checkpoint)
     assert [d for d in os.listdir(table) if d.startswith("delivery=")] == ["delivery=0"]
+
+
+def test_folds_get_rarer_as_the_table_grows(spark, feed_pdf, monkeypatch):
+    landing, table, checkpoint = new_dirs()
+    land(feed_pdf, landing, slice(0, 9))
+    monkeypatch.setattr(feed_stream, "FOLD_EVERY", 1)
+    feed_stream.upsert_county_days(spark, landing, batch_feed(spark, landing).schema, table, checkpoint, 1)
+    assert sorted(r.until for r in spark.read.parquet(f"{table}/_bases").collect()) == [0, 1, 3, 7]
