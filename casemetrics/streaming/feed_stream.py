@@ -52,6 +52,12 @@ def _folded_until(spark: SparkSession, table_path: str) -> int | None:
         return None
 
 
+def _last_delivery(spark: SparkSession, table_path: str) -> int:
+    """The number of the last delivery in the table, folded or not."""
+    last = spark.read.schema("uid long, delivery long").parquet(table_path).agg(F.max("delivery")).first()[0]
+    return max(n for n in (last, _folded_until(spark, table_path), 0) if n is not None)
+
+
 def stored_deliveries(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
     """The rows of a table, not yet merged: its newest base and the deliveries since."""
     until = _folded_until(spark, table_path)
@@ -152,7 +158,7 @@ def upsert_county_days(
 def state_totals(spark: SparkSession, table_path: str) -> DataFrame:
     """The state-day totals written beside the county-day table at ``table_path``.
 
-    Every micro-batch writes the totals of the days that it touches; the last one of each day counts.
+    They are written for some days or for all at a time; the last ones of each day count.
     """
     written = spark.read.parquet(f"{table_path}/_totals")
     newest = Window.partitionBy("report_date")
@@ -173,21 +179,31 @@ def stream_state_totals(
 ):
     """State-day totals from the feed, ignoring deliveries more than ``max_days_late`` days late.
 
-    The counted county-days are kept in the table, and after each micro-batch the totals of its days
-    are written beside them, where ``state_totals`` reads them.
+    The counted county-days are kept in the table, and the totals are written beside them, where
+    ``state_totals`` reads them: once the stream has caught up, or, if it is left running, after each
+    micro-batch for the days that it touches.
     """
+    catching_up = wait and every is None
+
     def counted(batch: DataFrame) -> DataFrame:
         return feed_ops.current_view(feed_ops.with_lateness_limit(batch, max_days_late))
 
-    def write_totals(batch: DataFrame, batch_id: int) -> None:
-        days = [row[0] for row in batch.select("report_date").distinct().collect()]  # as many as the calendar has
-        touched = stored_deliveries(spark, table_path, schema).where(F.col("report_date").isin(days))
-        totals = feed_ops.state_daily_totals(feed_ops.current_view(touched))
+    def write_totals(rows: DataFrame, batch_id: int) -> None:
+        columns = ["uid", "province_state", "report_date", "confirmed", "deaths", "loaded_at"]
+        totals = feed_ops.state_daily_totals(feed_ops.current_view(rows.select(*columns)))
         totals.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{table_path}/_totals")
 
+    def write_touched(batch: DataFrame, batch_id: int) -> None:
+        if not catching_up:
+            days = [row[0] for row in batch.select("report_date").distinct().collect()]  # as many as the calendar has
+            write_totals(stored_deliveries(spark, table_path, schema).where(F.col("report_date").isin(days)), batch_id)
+
+    def write_all() -> DataFrame:
+        write_totals(stored_deliveries(spark, table_path, schema), _last_delivery(spark, table_path))
+        return state_totals(spark, table_path)
+
     return _maintain(
-        spark, source, schema, table_path, checkpoint, max_files_per_trigger, wait, every,
-        counted, lambda: state_totals(spark, table_path), write_totals,
+        spark, source, schema, table_path, checkpoint, max_files_per_trigger, wait, every, counted, write_all, write_touched
     )
 
 

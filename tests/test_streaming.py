@@ -243,3 +243,27 @@ def test_folds_get_rarer_as_the_table_grows(spark, feed_pdf, monkeypatch):
     monkeypatch.setattr(feed_stream, "FOLD_EVERY", 1)
     feed_stream.upsert_county_days(spark, landing, batch_feed(spark, landing).schema, table, checkpoint, 1)
     assert sorted(r.until for r in spark.read.parquet(f"{table}/_bases").collect()) == [0, 1, 3, 7]
+
+
+def test_state_totals_are_written_once_after_a_backlog(spark, feed_pdf):
+    landing, table, checkpoint = new_dirs()
+    land(feed_pdf, landing)
+    schema = batch_feed(spark, landing).schema
+    feed_stream.stream_state_totals(spark, landing, schema, table, checkpoint, max_files_per_trigger=3)
+    assert spark.read.parquet(f"{table}/_totals").select("batch").distinct().count() == 1
+
+
+def test_state_totals_stay_current_while_the_stream_runs(spark, feed_pdf):
+    landing, table, checkpoint = new_dirs()
+    land(feed_pdf, landing, slice(0, 5))
+    schema = batch_feed(spark, landing).schema
+    feed_stream.stream_state_totals(spark, landing, schema, table, checkpoint)
+    query = feed_stream.stream_state_totals(spark, landing, schema, table, checkpoint, max_files_per_trigger=3, every="1 second")
+    try:
+        land(feed_pdf, landing, slice(5, None))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = feed_stream.state_totals(spark, table)
+    counted = feed_ops.current_view(feed_ops.with_lateness_limit(batch_feed(spark, landing), 14))
+    assert_same_rows(spark_rows(got), spark_rows(feed_ops.state_daily_totals(counted).select(*got.columns)))
