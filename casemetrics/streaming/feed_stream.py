@@ -28,6 +28,9 @@ FOLD_EVERY = 100
 #: Bytes of feed files that a micro-batch takes, about.
 BATCH_BYTES = 256 * 1024 * 1024
 
+#: What ``stream_delivery_sessions`` keeps: ``days`` are the report dates delivered in the session.
+SESSIONS = "uid long, first_loaded_at timestamp, last_loaded_at timestamp, days array<date>"
+
 
 def feed_source(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed files under ``source`` (a folder or a glob) as a stream.
@@ -121,14 +124,20 @@ def _maintain(
     reduce: Callable[[DataFrame], DataFrame],
     read: Callable[[], DataFrame],
     after: Callable[[DataFrame, int], None] = lambda batch, batch_id: None,
+    stored: StructType | None = None,
+    first: Callable[[DataFrame], DataFrame] | None = None,
 ):
+    """Run a stream that keeps a table. ``first`` makes the table's rows (``stored``) from a micro-batch
+    where they differ from the feed's; ``reduce`` merges them."""
+    stored, first = stored or schema, first or reduce
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store_delivery(reduce(batch).select(*schema.fieldNames()), table_path, batch_id)
+        store_delivery(first(batch).select(*stored.fieldNames()), table_path, batch_id)
         after(batch, batch_id)
         # Each fold rewrites the table. Folding at doubled numbers rewrites each row a few times at most.
         folds, rest = divmod(batch_id + 1, FOLD_EVERY)
         if rest == 0 and folds & (folds - 1) == 0:
-            fold(spark, table_path, schema, batch_id, reduce)
+            fold(spark, table_path, stored, batch_id, reduce)
 
     stream = feed_source(spark, source, schema, max_files_per_trigger)
     query = _run(stream.writeStream.foreachBatch(apply), checkpoint, wait, every)
@@ -226,11 +235,11 @@ def stream_county_latest(
     )
 
 
-def delivery_sessions(spark: SparkSession, table_path: str) -> DataFrame:
-    """The sessions that ``stream_delivery_sessions`` has written last."""
-    written = spark.read.parquet(table_path)
-    columns = ["uid", "first_loaded_at", "last_loaded_at", "report_days"]
-    return written.where(F.col("batch") == written.select(F.max("batch")).scalar()).select(*columns).distinct()
+def delivery_sessions(spark: SparkSession, table_path: str, silence: str = "36 hours") -> DataFrame:
+    """The sessions in the table of ``stream_delivery_sessions``; ``silence`` is the one given there."""
+    kept = stored_deliveries(spark, table_path, StructType.fromDDL(SESSIONS))
+    sessions = feed_ops.merged_sessions(kept, silence)
+    return sessions.select("uid", "first_loaded_at", "last_loaded_at", F.size("days").cast("long").alias("report_days"))
 
 
 def stream_delivery_sessions(
@@ -246,21 +255,13 @@ def stream_delivery_sessions(
 ):
     """Each county's unbroken periods of deliveries: a gap longer than ``silence`` begins a new one.
 
-    Spark keeps the sessions as the query's state, so rows may come in any order. There are few, as most
-    counties report every day, and all are written anew after each micro-batch; ``delivery_sessions``
-    reads the last ones.
+    A micro-batch adds the sessions that its own rows form. Where they overlap with others or follow
+    them closely enough, they are one, so rows may come in any order. ``delivery_sessions`` reads the table.
     """
-    # A session window ends before its gap is over; a delivery at that very moment still belongs to it.
-    window = F.session_window("loaded_at", f"{silence} 1 microsecond")
-    sessions = (
-        feed_source(spark, source, schema, max_files_per_trigger)
-        .groupBy("uid", window.alias("session"))
-        .agg(F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"), F.collect_set("report_date").alias("days"))
-        .select("uid", "first_loaded_at", "last_loaded_at", F.size("days").cast("long").alias("report_days"))
+    return _maintain(
+        spark, source, schema, table_path, checkpoint, max_files_per_trigger, wait, every,
+        lambda kept: feed_ops.merged_sessions(kept, silence),
+        lambda: delivery_sessions(spark, table_path, silence),
+        stored=StructType.fromDDL(SESSIONS),
+        first=lambda batch: feed_ops.delivery_sessions(batch, silence),
     )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(table_path)
-
-    query = _run(sessions.writeStream.outputMode("complete").foreachBatch(write), checkpoint, wait, every)
-    return delivery_sessions(spark, table_path) if wait and every is None else query

@@ -267,3 +267,24 @@ def test_state_totals_stay_current_while_the_stream_runs(spark, feed_pdf):
     got = feed_stream.state_totals(spark, table)
     counted = feed_ops.current_view(feed_ops.with_lateness_limit(batch_feed(spark, landing), 14))
     assert_same_rows(spark_rows(got), spark_rows(feed_ops.state_daily_totals(counted).select(*got.columns)))
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 4, None])
+def test_sessions_are_stored_once_and_joined_across_batches(spark, feed_pdf, monkeypatch, files_per_batch):
+    landing, table, checkpoint = new_dirs()
+    land(feed_pdf, landing)
+    monkeypatch.setattr(feed_stream, "FOLD_EVERY", 2)
+    feed = batch_feed(spark, landing)
+    got = feed_stream.stream_delivery_sessions(spark, landing, feed.schema, table, checkpoint, max_files_per_trigger=files_per_batch)
+    expected = []
+    for uid, rows in feed_pdf.groupby("uid"):
+        rows = rows.sort_values("loaded_at")
+        session = (rows.loaded_at.diff() > pd.Timedelta(hours=36)).cumsum()
+        expected += [(uid, s.loaded_at.min().to_pydatetime(), s.loaded_at.max().to_pydatetime(), s.report_date.nunique())
+                     for _, s in rows.groupby(session)]
+    instants = got.selectExpr("uid", "unix_micros(first_loaded_at)", "unix_micros(last_loaded_at)", "report_days")
+    micros = [(u, round(a.timestamp() * 1e6), round(b.timestamp() * 1e6), n) for u, a, b, n in expected]
+    assert_same_rows(spark_rows(instants), micros)
+    deliveries = [d for d in os.listdir(table) if d.startswith("delivery=")]
+    stored = sum(spark.read.parquet(f"{table}/{d}").count() for d in deliveries)
+    assert stored <= feed.select("uid", "loaded_at").distinct().count()
